@@ -124,7 +124,7 @@ def entity_triples(
 def symmetric_links(
     df: DataFrame, cls: str, key_cols: Sequence[str], other_cols: Sequence[str], predicate: str, namespace: str = NS
 ) -> DataFrame:
-    """Two-way edges between rows whose ``other_cols`` name an existing row (K4).
+    """Two-way edges between rows whose ``other_cols`` name an existing row.
 
     The existence check is a left-semi join on the key; both directions are emitted and
     the set is made distinct, so mutual pairs collapse and self-links appear once.
@@ -145,7 +145,7 @@ def symmetric_links(
 
 
 def ontology_triples(properties: DataFrame, classes: Sequence[str] = CLASSES, namespace: str = NS) -> DataFrame:
-    """Schema statements from the property table (K1).
+    """Schema statements from the property table.
 
     Classes are typed ``owl:Class`` and pairwise disjoint; each property gets its kind,
     domains, range, symmetry, maximum cardinality and label.
@@ -184,7 +184,7 @@ def ontology_triples(properties: DataFrame, classes: Sequence[str] = CLASSES, na
 
 
 def merge_graphs(*graphs: DataFrame) -> DataFrame:
-    """Set union of triple sets (U1)."""
+    """Set union of triple sets."""
     out = graphs[0].select(*TRIPLE_COLUMNS)
     for g in graphs[1:]:
         out = out.unionByName(g.select(*TRIPLE_COLUMNS))
@@ -192,7 +192,7 @@ def merge_graphs(*graphs: DataFrame) -> DataFrame:
 
 
 def match_triples(triples: DataFrame, s: str | None = None, p: str | None = None, o: str | None = None) -> DataFrame:
-    """Triples matching one pattern; ``None`` is a wildcard (K5)."""
+    """Triples matching one pattern; ``None`` is a wildcard."""
     cond = F.lit(True)
     for name, value in (("s", s), ("p", p), ("o", o)):
         if value is not None:
@@ -234,7 +234,7 @@ def entity_attributes(
     columns: Sequence[tuple[str, str, str, str]],
     namespace: str = NS,
 ) -> DataFrame:
-    """One row per subject with literal values pivoted into typed columns (K6).
+    """One row per subject with literal values pivoted into typed columns.
 
     ``columns``: (output name, predicate local name, Spark type, how) where how is ``min``
     or ``max`` for repeated facts.  ``subjects`` has one ``node`` column.  Unparseable

@@ -19,7 +19,7 @@ def _long_form(wide: DataFrame, names: Sequence[str], value: str) -> DataFrame:
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, n_null, pct_null) for columns holding at least one null (A6)."""
+    """(table_name, column_name, n_null, pct_null) for columns holding at least one null."""
     cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     longf = wide.unpivot(["_rows"], cols, "column_name", "n_null")
@@ -32,7 +32,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def blank_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, n_blank, pct_blank) for text columns holding '' (A7).
+    """(table_name, column_name, n_blank, pct_blank) for text columns holding ''.
 
     Only exact empty text counts; nulls are skipped but stay in the denominator.
     """
@@ -51,7 +51,7 @@ def blank_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def sparse_columns(df: DataFrame, pct: float = 30.0) -> DataFrame:
-    """(column_name, reason, pct): columns at least ``pct``% null, else at least ``pct``% blank (A8).
+    """(column_name, reason, pct): columns at least ``pct``% null, else at least ``pct``% blank.
 
     The null and blank shares are never added together.
     """
@@ -92,7 +92,7 @@ def drop_sparse_columns(df: DataFrame, pct: float = 30.0, keep: Sequence[str] =
 
 
 def dependency_violations(df: DataFrame, key: str, dependents: Sequence[str]) -> DataFrame:
-    """Keys mapping to more than one value of any dependent column; null counts as a value (A4)."""
+    """Keys mapping to more than one value of any dependent column; null counts as a value."""
 
     def n_values(c: str):
         return (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"n_{c}")
@@ -105,7 +105,7 @@ def dependency_violations(df: DataFrame, key: str, dependents: Sequence[str]) ->
 
 
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, min, q1, median, q3, mean, max, n_null) with exact interpolated quartiles (A11).
+    """(column_name, min, q1, median, q3, mean, max, n_null) with exact interpolated quartiles.
 
     ``percentile`` keeps a value->count map per column, so memory follows the number of
     distinct values, not rows; ``approx_quartiles`` is the bounded-memory alternative.
@@ -148,7 +148,7 @@ def approx_quartiles(df: DataFrame, col: str, quantiles: Sequence[float] = (0.25
 
 
 def density_table(df: DataFrame, col: str, points: int = 512) -> DataFrame:
-    """Gaussian kernel density on an evenly spaced grid (A12).
+    """Gaussian kernel density on an evenly spaced grid.
 
     Bandwidth ``0.9·min(sd, IQR/1.34)·n^-1/5`` (falling back to sd, then |x|, then 1); the
     grid spans 3 bandwidths past the data.  The data are reduced to value counts first,
@@ -193,7 +193,7 @@ def density_table(df: DataFrame, col: str, points: int = 512) -> DataFrame:
 
 
 def box_stats(df: DataFrame, col: str) -> DataFrame:
-    """Tukey hinges, whiskers and outlier count of a column, nulls skipped (A13)."""
+    """Tukey hinges, whiskers and outlier count of a column, nulls skipped."""
     x = F.col(col).cast("double")
     values = df.where(x.isNotNull()).select(x.alias("x"))
     spark = df.sparkSession
@@ -227,7 +227,7 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
 
 
 def table_counts(df: DataFrame, table_name: str, entity: str, version: str = "fifa_version") -> DataFrame:
-    """Rows, distinct rows, columns, distinct entities and versions of a table (A3)."""
+    """Rows, distinct rows, columns, distinct entities and versions of a table."""
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*df.columns)).alias("n_distinct_rows"),

@@ -69,7 +69,7 @@ def split_by_position(position: Column, n: int, ratios: tuple[float, float] = (0
 def seeded_split(
     df: DataFrame, key: str, seed: int = 1120, ratios: tuple[float, float] = (0.6, 0.8), split_col: str = "split"
 ) -> DataFrame:
-    """Shuffle distinct ``key`` values in hash order and cut them 60/20/20 (T4 / T5 style).
+    """Shuffle distinct ``key`` values in hash order and cut them 60/20/20.
 
     ``df`` must hold each key once.  Order: md5 hex of ``'<seed>:<key>'``, ties by key.
     """
