@@ -272,7 +272,10 @@ CLUB_LITERALS: list[Attribute] = (
 
 
 def club_triples(clubs: DataFrame, literals=CLUB_LITERALS) -> DataFrame:
-    """Typed club nodes with literals, a league link and a (one-way, unchecked) rival link."""
+    """Typed club nodes with literals, a league link and a (one-way, unchecked) rival link.
+
+    ``clubs`` must hold one row per (team_id, fifa_version), which makes the triples distinct.
+    """
     return entity_triples(
         clubs,
         "Club",
@@ -282,7 +285,7 @@ def club_triples(clubs: DataFrame, literals=CLUB_LITERALS) -> DataFrame:
             ("part_of_league", "League", composite_key("league_id", "fifa_version")),
             ("rival_with", "Club", composite_key("rival_team", "fifa_version")),
         ],
-    ).distinct()
+    )
 
 
 def club_graph_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,3 +389,28 @@ SELECT 'clubs_raw', (SELECT count(*) FROM clubs_raw), (SELECT count(*) FROM (SEL
        (SELECT count(DISTINCT team_id) FROM clubs_raw), (SELECT count(DISTINCT fifa_version) FROM clubs_raw)
 """
 
+
+
+def league_strength_over_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean club overall of each league season and its rank among leagues of that version.
+
+    Rank 1 is the strongest league of the version; equal means share a rank.  League seasons
+    per version number in the hundreds, so the ranking window per version stays small.
+    """
+    from pyspark.sql import Window
+
+    clubs = with_crosswalk_ids(distinct_clubs(spark, data_dir), crosswalk_lookup(spark, data_dir))
+    eligible = clubs.where(F.col("league_id").isNotNull() & (F.col("league_name") != FRIENDLY))
+    means = eligible.groupBy("league_id", "fifa_version").agg(
+        F.avg("overall").alias("mean_overall"), F.count(F.lit(1)).alias("n_clubs")
+    )
+    w = Window.partitionBy("fifa_version").orderBy(F.col("mean_overall").desc())
+    return means.withColumn("strength_rank", F.rank().over(w))
+
+
+LEAGUE_STRENGTH_OVER_VERSIONS_SQL = f"""
+WITH {CROSSWALK_CTE.strip()},
+m AS (SELECT league_id, fifa_version, avg(overall) AS mean_overall, count(*) AS n_clubs FROM cx
+      WHERE league_id IS NOT NULL AND league_name <> 'Friendly International' GROUP BY league_id, fifa_version)
+SELECT *, CAST(rank() OVER (PARTITION BY fifa_version ORDER BY mean_overall DESC) AS INTEGER) AS strength_rank FROM m
+"""

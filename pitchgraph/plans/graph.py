@@ -45,7 +45,7 @@ def load_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the saved graph; write the triples table and a quarantine table of rejected lines."""
     out = out_dir or scratch_path(spark, "graph")
-    lines = read_table(spark, data_dir, "graph_lines")
+    lines = read_table(spark, data_dir, "graph_lines").persist()
     triples, rejected = parse_ntriples(lines)
     rejected.write.parquet(f"{out}/quarantine")
     triples.write.parquet(f"{out}/triples")

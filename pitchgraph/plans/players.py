@@ -351,6 +351,37 @@ def overall_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.density_table(_distinct_values(spark, data_dir, "overall"), "overall", 512)
 
 
+OVERALL_DENSITY_SQL = """
+WITH v AS (SELECT CAST(overall AS DOUBLE) AS x FROM (SELECT DISTINCT * FROM players_raw) WHERE overall IS NOT NULL),
+s AS (SELECT count(*) AS n, coalesce(stddev_samp(x), 0) AS sd,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr, min(x) AS lo, max(x) AS hi, min(x) AS ax FROM v),
+b AS (SELECT *, 0.9 * CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34) WHEN sd > 0 THEN sd
+                           WHEN abs(ax) > 0 THEN abs(ax) ELSE 1 END * pow(n, -0.2) AS bw FROM s),
+g AS (SELECT CAST(i AS INTEGER) AS point_index,
+             (lo - 3 * bw) + i * ((hi + 3 * bw) - (lo - 3 * bw)) / 511 AS gx, n, bw FROM b, range(512) t(i))
+SELECT point_index, gx AS x, sum(exp(-0.5 * pow((gx - v.x) / bw, 2))) / (n * bw * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point_index, gx, n, bw
+"""
+
+VALUE_BOX_STATS_SQL = """
+WITH v AS (SELECT value_eur AS x FROM (SELECT DISTINCT * FROM players_raw) WHERE value_eur IS NOT NULL),
+o AS (SELECT x, row_number() OVER (ORDER BY x) AS i FROM v),
+p AS (SELECT count(*) AS n, floor((count(*) + 3) / 2) / 2 AS h FROM v),
+q AS (SELECT n,
+        (SELECT avg(x) FROM o WHERE i IN (floor(p.h), ceil(p.h))) AS lower_hinge,
+        (SELECT avg(x) FROM o WHERE i IN (floor((p.n + 1) / 2), ceil((p.n + 1) / 2))) AS median,
+        (SELECT avg(x) FROM o WHERE i IN (floor(p.n + 1 - p.h), ceil(p.n + 1 - p.h))) AS upper_hinge
+      FROM p)
+SELECT n,
+  (SELECT min(x) FROM v WHERE x >= lower_hinge - 1.5 * (upper_hinge - lower_hinge)) AS lower_whisker,
+  lower_hinge, median, upper_hinge,
+  (SELECT max(x) FROM v WHERE x <= upper_hinge + 1.5 * (upper_hinge - lower_hinge)) AS upper_whisker,
+  (SELECT count(*) FROM v WHERE x < lower_hinge - 1.5 * (upper_hinge - lower_hinge)
+                             OR x > upper_hinge + 1.5 * (upper_hinge - lower_hinge)) AS n_outliers
+FROM q
+"""
+
+
 def value_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey box-plot numbers of market value."""
     return profiling.box_stats(_distinct_values(spark, data_dir, "value_eur"), "value_eur")

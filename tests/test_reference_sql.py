@@ -23,6 +23,8 @@ CASES = [
     ("league_id_conflicts", players.league_id_conflicts, players.LEAGUE_ID_CONFLICTS_SQL),
     ("small_leagues", players.small_leagues, players.SMALL_LEAGUES_SQL),
     ("numeric_summary", players.numeric_summary, players.NUMERIC_SUMMARY_SQL),
+    ("overall_density", players.overall_density, players.OVERALL_DENSITY_SQL),
+    ("value_box_stats", players.value_box_stats, players.VALUE_BOX_STATS_SQL),
     ("crosswalk_league_ids", clubs.crosswalk_league_ids, clubs.CROSSWALK_LEAGUE_IDS_SQL),
     ("club_prestige_backfill", clubs.club_prestige_backfill, clubs.CLUB_PRESTIGE_BACKFILL_SQL),
     ("impute_club_finances", clubs.impute_club_finances, clubs.IMPUTE_CLUB_FINANCES_SQL),
@@ -33,6 +35,7 @@ CASES = [
     ("club_key_coverage", clubs.club_key_coverage, clubs.CLUB_KEY_COVERAGE_SQL),
     ("league_crosswalk_template", clubs.league_crosswalk_template, clubs.LEAGUE_CROSSWALK_TEMPLATE_SQL),
     ("table_counts", clubs.table_counts, clubs.TABLE_COUNTS_SQL),
+    ("league_strength_over_versions", clubs.league_strength_over_versions, clubs.LEAGUE_STRENGTH_OVER_VERSIONS_SQL),
     ("load_graph_ntriples", graph.load_graph_ntriples, graph_sql.LOAD_GRAPH_NTRIPLES_SQL),
     ("graph_class_counts", graph.graph_class_counts, graph_sql.GRAPH_CLASS_COUNTS_SQL),
     ("graph_terms", graph.graph_terms, graph_sql.GRAPH_TERMS_SQL),
