@@ -10,11 +10,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchgraph.functions.columns import round_half_even
-from pitchgraph.operators.joins import null_safe_join
+from pitchgraph.operators.joins import checked_broadcast
+
+
+def _group_fill_table(df: DataFrame, cols: Sequence[str], keys: Sequence[str], round_fill: bool) -> DataFrame:
+    """Per group: the fill value of each column, its smallest value and whether it has gaps.
+
+    Key columns come back as ``_r_<key>``; the table is size-checked for broadcast.
+    """
+    def fill_value(c: str):
+        return round_half_even(F.avg(c)) if round_fill else F.avg(c)
+
+    grouped = df.groupBy(*keys).agg(
+        *[fill_value(c).alias(f"_m_{c}") for c in cols],
+        *[F.min(c).alias(f"_lo_{c}") for c in cols],
+        *[(F.count(F.lit(1)) > F.count(c)).alias(f"_gap_{c}") for c in cols],
+    )
+    return checked_broadcast(grouped.withColumnsRenamed({k: f"_r_{k}" for k in keys}))
+
+
+def _fill_from_groups(
+    df: DataFrame, table: DataFrame, cols: Sequence[str], keys: Sequence[str], flag: str | None
+) -> DataFrame:
+    cond: Column = F.lit(True)
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(table[f"_r_{k}"])
+    out = df.join(table.select(*[f"_r_{k}" for k in keys], *[f"_m_{c}" for c in cols]), cond, "left")
+    if flag is not None:
+        filled = F.lit(False)
+        for c in cols:
+            filled = filled | (F.col(c).isNull() & F.col(f"_m_{c}").isNotNull())
+        out = out.withColumn(flag, F.when(F.col(flag).isNull() & filled, F.lit("stratum")).otherwise(F.col(flag)))
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in cols})
+    return out.drop(*[f"_r_{k}" for k in keys], *[f"_m_{c}" for c in cols])
 
 
 def impute_group_mean(
@@ -25,32 +57,39 @@ def impute_group_mean(
     Null key values form their own group.  ``round_fill`` rounds the filled means half to
     even.  ``flag`` names a column set to 'stratum' for rows this pass filled.
     """
-    means = df.groupBy(*keys).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-    joined = null_safe_join(df, means, keys)
-    out = joined
-    if flag is not None:
-        filled = F.lit(False)
-        for c in cols:
-            filled = filled | (F.col(c).isNull() & F.col(f"_m_{c}").isNotNull())
-        out = out.withColumn(flag, F.when(F.col(flag).isNull() & filled, F.lit("stratum")).otherwise(F.col(flag)))
-    for c in cols:
-        m = F.col(f"_m_{c}")
-        out = out.withColumn(c, F.coalesce(F.col(c), round_half_even(m) if round_fill else m))
-    return out.drop(*[f"_m_{c}" for c in cols])
+    return _fill_from_groups(df, _group_fill_table(df, cols, keys, round_fill), cols, keys, flag)
 
 
-def impute_global_min(df: DataFrame, cols: Sequence[str], flag: str | None = None) -> DataFrame:
-    """Fill remaining nulls with the column minimum (one-row aggregate, collected)."""
-    mins = df.agg(*[F.min(c).alias(c) for c in cols]).first()
+def _with_minimum_fill(df: DataFrame, cols: Sequence[str], mins, flag: str | None) -> DataFrame:
     out = df
     if flag is not None:
         still = F.lit(False)
         for c in cols:
             still = still | (F.col(c).isNull() & F.lit(mins[c] is not None))
         out = out.withColumn(flag, F.when(F.col(flag).isNull() & still, F.lit("minimum")).otherwise(F.col(flag)))
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(mins[c]).cast(df.schema[c].dataType)))
-    return out
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(mins[c]).cast(df.schema[c].dataType)) for c in cols})
+
+
+def impute_global_min(df: DataFrame, cols: Sequence[str], flag: str | None = None) -> DataFrame:
+    """Fill remaining nulls with the column minimum (one-row aggregate, collected)."""
+    mins = df.agg(*[F.min(c).alias(c) for c in cols]).first()
+    return _with_minimum_fill(df, cols, mins, flag)
+
+
+def impute_group_mean_then_min(
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str], round_fill: bool = False, flag: str | None = None
+) -> DataFrame:
+    """``impute_group_mean`` followed by ``impute_global_min``, from one grouped pass.
+
+    After the group fill, a column's minimum is the least of every group's smallest value
+    and of the fill values of groups that had gaps.  Both come from the small grouped
+    table, so the table minimum costs no second pass over ``df``.
+    """
+    table = _group_fill_table(df, cols, keys, round_fill)
+    mins = table.agg(
+        *[F.least(F.min(f"_lo_{c}"), F.min(F.when(F.col(f"_gap_{c}"), F.col(f"_m_{c}")))).alias(c) for c in cols]
+    ).first()
+    return _with_minimum_fill(_fill_from_groups(df, table, cols, keys, flag), cols, mins, flag)
 
 
 def impute_cascade(df: DataFrame, cols: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:

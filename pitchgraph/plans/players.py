@@ -21,7 +21,7 @@ from pitchgraph.functions.columns import (
     recode_squad_role,
 )
 from pitchgraph.operators import profiling
-from pitchgraph.operators.imputation import impute_global_min, impute_group_mean
+from pitchgraph.operators.imputation import impute_group_mean_then_min
 from pitchgraph.operators.sampling import complete_panel, stratified_sample
 from pitchgraph.plans.sql_text import AGE_GROUP_SQL, BANDED_PLAYERS_CTE, OVERALL_RANGE_SQL, POSITION_CATEGORY_SQL
 from pitchgraph.session import scratch_path
@@ -130,8 +130,7 @@ def impute_player_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market value filled by stratum mean, then by the table minimum, with its source."""
     p = with_bands(distinct_players(spark, data_dir)).select(*PLAYER_KEY, *VALUE_STRATUM, "value_eur")
     p = p.withColumn("filled_by", F.when(F.col("value_eur").isNotNull(), F.lit("own")))
-    filled = impute_group_mean(p, ["value_eur"], VALUE_STRATUM, flag="filled_by")
-    filled = impute_global_min(filled, ["value_eur"], flag="filled_by")
+    filled = impute_group_mean_then_min(p, ["value_eur"], VALUE_STRATUM, flag="filled_by")
     return filled.select(*PLAYER_KEY, "value_eur", "filled_by")
 
 

@@ -26,7 +26,6 @@ _LITERAL = (
     r'(?:\^\^<[^<>"\s]*>|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
 )
 STATEMENT_RE = rf"^({_IRI}|{_BNODE}) +({_IRI}) +({_IRI}|{_BNODE}|{_LITERAL}) *\.$"
-_LITERAL_PARTS_RE = r'^"(.*)"(?:\^\^<([^<>"\s]*)>|@(.+))?$'
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,22 +40,34 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def _token_and_rest(text: Column) -> tuple[Column, Column]:
+    """First space-free token of ``text`` and what follows it, leading spaces dropped."""
+    token = F.substring_index(text, " ", 1)
+    return token, F.ltrim(F.substr(text, F.length(token) + 2))
+
+
 def _statements_to_triples(statements: DataFrame) -> DataFrame:
-    t = F.col("_text")
-    tokens = statements.select(
-        F.regexp_extract(t, STATEMENT_RE, 1).alias("_s"),
-        F.regexp_extract(t, STATEMENT_RE, 2).alias("_p"),
-        F.regexp_extract(t, STATEMENT_RE, 3).alias("_o"),
-    )
+    # The lines already match STATEMENT_RE, whose subject and predicate hold no space, so
+    # the three terms are cut with plain string functions instead of three more regex runs.
+    s_tok, rest = _token_and_rest(F.col("_text"))
+    tokens = statements.select(s_tok.alias("_s"), rest.alias("_rest"))
+    p_tok, rest = _token_and_rest(F.col("_rest"))
+    tokens = tokens.select("_s", p_tok.alias("_p"), rest.alias("_rest"))
+    # Drop the final dot and the spaces before it.
+    tokens = tokens.select("_s", "_p", F.rtrim(F.substr(F.col("_rest"), F.lit(1), F.length("_rest") - 1)).alias("_o"))
+
     o_tok = F.col("_o")
     kind = (
         F.when(F.startswith(o_tok, F.lit("<")), F.lit("iri"))
         .when(F.startswith(o_tok, F.lit("_:")), F.lit("bnode"))
         .otherwise(F.lit("literal"))
     )
-    body = F.regexp_extract(o_tok, _LITERAL_PARTS_RE, 1)
-    dtype = F.regexp_extract(o_tok, _LITERAL_PARTS_RE, 2)
-    lang = F.regexp_extract(o_tok, _LITERAL_PARTS_RE, 3)
+    # A literal's closing quote is its last quote: datatype IRIs and language tags hold none.
+    close = F.length(o_tok) - F.locate('"', F.reverse(o_tok)) + 1
+    body = F.substr(o_tok, F.lit(2), close - 2)
+    suffix = F.substr(o_tok, close + 1)
+    dtype = F.when(F.startswith(suffix, F.lit("^^<")), F.substr(suffix, F.lit(4), F.length(suffix) - 4))
+    lang = F.when(F.startswith(suffix, F.lit("@")), F.substr(suffix, F.lit(2)))
     is_lit = kind == "literal"
 
     def strip(col_name: str) -> Column:
@@ -69,21 +80,32 @@ def _statements_to_triples(statements: DataFrame) -> DataFrame:
         F.col("_p").substr(F.lit(2), F.length("_p") - 2).alias("p"),
         F.when(is_lit, unescape_literal(body)).otherwise(strip("_o")).alias("o"),
         kind.alias("o_kind"),
-        F.when(is_lit & (lang != ""), F.lit(None).cast("string"))
-        .when(is_lit & (dtype != ""), dtype)
+        F.when(is_lit & lang.isNotNull(), F.lit(None).cast("string"))
+        .when(is_lit & (F.coalesce(dtype, F.lit("")) != ""), dtype)
         .when(is_lit, F.lit(XSD_STRING))
         .alias("datatype"),
-        F.when(is_lit & (lang != ""), lang).alias("lang"),
+        F.when(is_lit, lang).alias("lang"),
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` spread over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound regex work done before the first shuffle; a small graph file read
+    as one split would otherwise be parsed by one task.  Large inputs already arrive in
+    many splits and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_ntriples(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """(distinct triples, rejected lines) from a DataFrame of text lines.
 
     Both outputs are lazy; the classification is shared, so persist ``lines`` first when
     both will be materialised.
     """
-    classified = classify_lines(lines, line_col)
+    classified = classify_lines(spread_lines(lines), line_col)
     triples = _statements_to_triples(classified.where(F.col("_status") == "statement")).distinct()
     rejected = classified.where(F.col("_status") == "rejected").select(
         F.col("_line").alias("line"), F.lit("not a statement").alias("reason")
