@@ -22,7 +22,7 @@ KINDS = 3
 #: Labelled documents that the classifier learns from, chosen by a hash of their id.
 TRAINING_ROWS = 4000
 #: Documents below this probability of good quality are rejected.
-KEEP_FROM = 0.5
+KEEP_FROM = 0.3
 SYMBOLS = b"#*$%&|<>"
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchgraph.llm.exact_duplicates import mark_exact_duplicates
+from pitchgraph.llm.language_model import score_texts
+from pitchgraph.llm.licenses import find_licenses
 from pitchgraph.llm.lines import drop_recurring_lines
 from pitchgraph.llm.mixing import mix_sources
 from pitchgraph.llm.near_duplicates import mark_near_duplicates
 from pitchgraph.llm.packing import pack_documents, packing_digest
+from pitchgraph.llm.personal_data import mark_personal_data
 from pitchgraph.llm.quality import quality_weights, score_quality
+from pitchgraph.llm.repeats import remove_repeats, repeats_digest
 from pitchgraph.llm.tables import ROW
 from pitchgraph.session import ship_library_code
 
@@ -62,3 +66,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of near copies, by its set of two-word shingles."""
     marked = mark_near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"), shingle=2)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand elsewhere too."""
+    return repeats_digest(remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data and secrets."""
+    return mark_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
