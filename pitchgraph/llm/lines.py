@@ -21,7 +21,7 @@ AGREEING = 6
 DOCUMENTS = 20
 #: Share of a template's lines that must come from unrelated documents; below it, the template
 #: belongs to a text that was copied often.
-UNRELATED = 0.2
+UNRELATED = 0.3
 
 SPACE = r"[\x20\t-\r]"
 #: A whole token with a digit; it starts at a token's first character, so long tokens are read once.
@@ -42,18 +42,18 @@ def stretch_hashes(tokens: Column) -> Column:
 def placed_lines(docs: DataFrame) -> DataFrame:
     """Each line that has a token, with its leaf in the tree and its document's kin.
 
-    ``kin`` is the smallest hash among the document's other lines. Copies and edited copies of
-    one document mostly share it, so that they count as one document.
+    ``kin`` stands for the two lines with the smallest hashes among the document's others. Copies
+    and edited copies of one document mostly share it, so that they count as one document.
     """
     lines = line_array(F.col("text"))
-    smallest = F.slice(F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))), 1, 2)
+    smallest = F.slice(F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))), 1, 3)
     general = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, "<*>")).otherwise(F.col("line"))
     tokens = F.split(F.trim(general), f"{SPACE}+")
     return (
         docs.select(ROW, smallest.alias("smallest"), F.posexplode(lines).alias("position", "line"))
         .where(F.col("line").rlike(r"[^\x20\t-\r]"))
         .select(ROW, "position", tokens.alias("tokens"),
-                F.when(F.col("smallest")[0] != F.xxhash64("line"), F.col("smallest")[0]).otherwise(F.get("smallest", F.lit(1))).alias("kin"))
+                F.xxhash64(F.slice(F.array_remove("smallest", F.xxhash64("line")), 1, 2)).alias("kin"))
         .select(ROW, "position", "kin", stretch_hashes(F.col("tokens")).alias("stretches"),
                 F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"))
     )

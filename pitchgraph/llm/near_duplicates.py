@@ -71,26 +71,46 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between like signatures that lie near each other in the sorted rows."""
+    """Links like signatures that lie near each other in the sorted rows.
+
+    Each member of a group found here gets one edge, to the member with the smallest key. Most
+    orders agree on that member, so a large group has few different edges.
+    """
     last = None
     for batch in batches:
         marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
         rows = [batch.column("tree").to_numpy(), batch.column("set_key").to_numpy(), marks]
         tree, key, marks = rows if last is None else [np.concatenate(x) for x in zip(last, rows, strict=True)]
         last = [x[-REACH:] for x in (tree, key, marks)]
-        edges, run = [], np.arange(len(key))
+        run = np.arange(len(key))
         for step in range(1, min(REACH, len(key) - 1) + 1):
-            at = np.flatnonzero((tree[step:] == tree[:-step]) & (marks[step:, :PREFIX] == marks[:-step, :PREFIX]).all(1) & ((step == 1) | (run[step:] != run[:-step])))
+            at = np.flatnonzero((tree[step:] == tree[:-step]) & (marks[step:, :PREFIX] == marks[:-step, :PREFIX]).all(1) & (run[step:] != run[:-step]))
             at = at[(marks[at] == marks[at + step]).sum(1) >= AGREEING]
-            edges.append(np.column_stack((key[at], key[at + step])))
-            if step == 1:  # neighbours in a row are linked already
+            if step == 1:
                 apart = np.ones(len(key), bool)
                 apart[at + 1] = False
-                run = np.cumsum(apart)
-        found = np.concatenate([*edges, np.empty((0, 2), np.int64)])
+                run = np.cumsum(apart) - 1
+            elif len(at):
+                run = joined_runs(run[at], run[at + step], run.max() + 1)[run]
+        smallest = np.full(run.max(initial=0) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(smallest, run, key)
+        found = np.unique(np.column_stack((key, smallest[run]))[key != smallest[run]], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
 
+def joined_runs(a: np.ndarray, b: np.ndarray, runs: int) -> np.ndarray:
+    """The smallest run that each run is linked with, over any number of the pairs (a, b)."""
+    label = np.arange(runs)
+    while True:
+        low = np.minimum(label[a], label[b])
+        if (label[a] == low).all() and (label[b] == low).all():
+            return label
+        for side in (label[a], label[b]):
+            np.minimum.at(label, side, low)
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node (node, label), by spreading labels and following them."""
     both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a != b").distinct())

@@ -104,6 +104,13 @@ def calibrate(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return beta[0] / scale, beta[1]
 
 
+def always_good() -> np.ndarray:
+    """Weights under which every text counts as good."""
+    weights = np.zeros((KINDS << BUCKET_BITS) + 1)
+    weights[-1] = 30.0
+    return weights
+
+
 def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads labelled texts and returns one row: the classifier's weights, scaled to give log odds."""
     shares, good = [], []
@@ -115,7 +122,7 @@ def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = [np.unique(b[first[row] : first[row + 1]], return_counts=True) for b, first in kinds]
             shares.append((np.concatenate([f for f, _ in own]), np.concatenate([n / max(1, n.sum()) for _, n in own])))
     good = np.array(good, bool)
-    weights = np.zeros((KINDS << BUCKET_BITS) + 1)
+    weights = always_good()
     held = np.arange(len(good)) % 5 == 0
     if len(set(good[held])) == 2 and len(set(good[~held])) == 2:
         weights = fit([s for s, h in zip(shares, held, strict=True) if not h], good[~held])
@@ -123,8 +130,6 @@ def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slope, constant = calibrate(scores, good[held])
         weights = weights * slope
         weights[-1] += constant
-    else:
-        weights[-1] = 30.0
     yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()])], names=["weights"])
 
 
@@ -138,7 +143,8 @@ def quality_weights(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     order = F.xxhash64("doc_id")
     chosen = known.orderBy(order, "doc_id").limit(5 * rows)
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy(order, "doc_id", F.xxhash64("text")).limit(rows)
-    return bytes(sample.select("text", "good").coalesce(1).mapInArrow(train, "weights binary").first()[0])
+    trained = sample.select("text", "good").coalesce(1).mapInArrow(train, "weights binary").first()
+    return bytes(trained[0]) if trained else always_good().astype(np.float32).tobytes()
 
 
 def score_quality(docs: DataFrame, weights: bytes, keep_from: float = KEEP_FROM) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchgraph.llm.blocks import as_batch, block_of, count_keys, numbers, packet_batch, packets, PACKETS, ranges_for, recurring
+from pitchgraph.llm.blocks import PACKETS, as_batch, block_of, numbers, packet_batch, packets, ranges_for, recurring
 from pitchgraph.llm.tables import ROW, numbered, stored
 from pitchgraph.llm.words import Words, pieces, text_bytes, window_starts, windows, words_of
 
@@ -59,8 +59,8 @@ def letters(hashes: np.ndarray) -> np.ndarray:
 def near_recurring(words: Words, window: int, known: np.ndarray) -> np.ndarray:
     """Starts of the windows that hold a recurring phrase, located by automata."""
     phrases = phrases_of(words)
-    distinct, first = np.unique(phrases, return_index=True)
-    first = first[np.isin(distinct, known, assume_unique=True)]
+    found = np.flatnonzero(known[np.minimum(np.searchsorted(known, phrases), len(known) - 1)] == phrases)
+    first = found[np.unique(phrases[found], return_index=True)[1]]
     codes = letters(words.hashes)
     text = codes.tobytes().decode("utf-32-le")
     change = np.zeros(len(codes) + 1, np.int32)
@@ -113,7 +113,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         for part in pieces(block):
             words = words_of(text_bytes(part.column("text")))
             hit = np.flatnonzero(window_starts(words, window))
-            hit = hit[np.isin(windows(words.hashes, window)[hit], known)] if len(known) else hit[:0]
+            if len(known) and len(hit):
+                hashes = windows(words.hashes, window)[hit]
+                hit = hit[known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes]
+            else:
+                hit = hit[:0]
             change = np.zeros(len(words.hashes) + 1, np.int64)
             change[hit] += 1
             np.subtract.at(change, hit + window, 1)
