@@ -11,25 +11,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchgraph.session import checkpoint_root
 
 
+def _typed_like(batch: DataFrame, path: str) -> DataFrame:
+    """The stored table with the batch's column types; a partition column's type is not stored."""
+    reader = batch.sparkSession.read
+    names = reader.parquet(path).columns
+    return reader.schema(StructType([batch.schema[n] for n in names])).parquet(path)
+
+
 def merge_into(stored_path: str, batch: DataFrame, keys: Sequence[str], partition_col: str) -> DataFrame:
     """Rewrite the batch's partitions of ``stored_path`` so batch rows replace stored rows by key."""
     spark = batch.sparkSession
     checkpoint_root(spark)
     batch = batch.dropDuplicates(list(keys))
-    stored = spark.read.parquet(stored_path)
+    stored = _typed_like(batch, stored_path)
     touched = batch.select(partition_col).distinct()
     current = stored.join(touched, partition_col, "left_semi")
     kept = current.join(batch.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(batch.select(*stored.columns)).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(stored_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(stored_path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(stored_path)
+    return _typed_like(batch, stored_path)

@@ -312,10 +312,12 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     total = g.select("player_group").distinct().count()
-    return per.select(
+    splits = spark.range(1).select(F.explode(F.array(*map(F.lit, ("train", "validation", "test")))).alias("split"))
+    counts = splits.join(per, "split", "left").fillna(0, ["n_groups", "n_nodes", "n_shared"])
+    return counts.select(
         "split",
         "n_groups",
-        (F.lit(100.0) * F.col("n_groups") / F.lit(total)).alias("pct_groups"),
+        (F.lit(100.0) * F.col("n_groups") / F.lit(max(1, total))).alias("pct_groups"),
         "n_nodes",
         F.col("n_shared").cast("long").alias("n_shared"),
     )

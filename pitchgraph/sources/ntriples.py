@@ -25,7 +25,7 @@ _LITERAL = (
     r'"(?:[^"\\]|\\(?:[\\"nrt]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}))*+"'
     r'(?:\^\^<[^<>"\s]*>|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
 )
-STATEMENT_RE = rf"^({_IRI}|{_BNODE}) +({_IRI}) +({_IRI}|{_BNODE}|{_LITERAL}) *\.$"
+STATEMENT_RE = rf"^({_IRI}|{_BNODE}) +({_IRI}) +({_IRI}|{_BNODE}|{_LITERAL}) *\.\z"
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
