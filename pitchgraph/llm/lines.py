@@ -32,11 +32,11 @@ def line_array(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def stretch_hashes(tokens: Column) -> Column:
-    """Hashes of STRETCHES runs of tokens, as equal in length as can be."""
-    n = F.size(tokens)
-    bounds = [(n * k / STRETCHES).cast("int") for k in range(STRETCHES + 1)]
-    return F.array(*(F.hash(F.slice(tokens, a + 1, b - a)) for a, b in zip(bounds, bounds[1:], strict=False)))
+def stretch_hashes(line: Column, tokens: Column) -> Column:
+    """Hashes of STRETCHES runs of tokens, as equal in number as can be."""
+    ends = [F.length(F.call_function("substring_index", line, F.lit(" "), (tokens * k / STRETCHES).cast("int"))) for k in range(1, STRETCHES)]
+    bounds = [F.lit(0), *ends, F.length(line)]
+    return F.array(*(F.hash(F.substr(line, a + 1, b - a)) for a, b in zip(bounds, bounds[1:], strict=False)))
 
 
 def placed_lines(docs: DataFrame) -> DataFrame:
@@ -47,15 +47,23 @@ def placed_lines(docs: DataFrame) -> DataFrame:
     """
     lines = line_array(F.col("text"))
     smallest = F.slice(F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))), 1, 3)
-    general = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", VARIABLE, "<*>")).otherwise(F.col("line"))
-    tokens = F.split(F.trim(general), f"{SPACE}+")
+    # Both arrays are bound to one lambda variable, so that they are made once per document.
+    whole = F.array(F.struct(lines.alias("lines"), smallest.alias("smallest")))
+
+    def with_kin(document: Column) -> Column:
+        return F.transform(document["lines"], lambda line, n: F.struct(
+            n.alias("position"), line.alias("line"),
+            F.xxhash64(F.slice(F.array_remove(document["smallest"], F.xxhash64(line)), 1, 2)).alias("kin")))
+
+    masked = F.regexp_replace(F.regexp_replace("line", VARIABLE, "<*>"), f"{SPACE}+", " ")
+    general = F.trim(F.when(F.col("line").rlike(r"[0-9\t-\r]|\x20\x20"), masked).otherwise(F.col("line")))
+    tokens = F.length("general") - F.length(F.replace("general", F.lit(" "), F.lit(""))) + 1
     return (
-        docs.select(ROW, smallest.alias("smallest"), F.posexplode(lines).alias("position", "line"))
-        .where(F.col("line").rlike(r"[^\x20\t-\r]"))
-        .select(ROW, "position", tokens.alias("tokens"),
-                F.xxhash64(F.slice(F.array_remove("smallest", F.xxhash64("line")), 1, 2)).alias("kin"))
-        .select(ROW, "position", "kin", stretch_hashes(F.col("tokens")).alias("stretches"),
-                F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING)).alias("leaf"))
+        docs.select(ROW, F.inline(F.flatten(F.transform(whole, with_kin)))).where(F.col("line").rlike(r"[^\x20\t-\r]"))
+        .select(ROW, "position", "kin", general.alias("general"))
+        .select(ROW, "position", "kin", "general", tokens.alias("tokens"))
+        .select(ROW, "position", "kin", stretch_hashes(F.col("general"), F.col("tokens")).alias("stretches"),
+                F.xxhash64("tokens", F.substring_index("general", " ", LEADING)).alias("leaf"))
     )
 
 
