@@ -67,3 +67,9 @@ def ship_library_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules["pitchgraph"])
+
+
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that the calling job itself wrote in this run and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

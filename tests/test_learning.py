@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pitchgraph.operators.gcn import GCNConfig, backward, forward, init_weights, propagate
 from pitchgraph.operators.graph_features import normalized_edges
 from pitchgraph.operators.similarity import cosine_scores, topk_search
-from pitchgraph.operators.transe import TransEConfig, TransEModel, link_ranks, train_transe, transe_gradients
+from pitchgraph.operators import similarity, transe
+from pitchgraph.operators.transe import TransEConfig, TransEModel, link_ranks, loss_and_gradient, ranking_metrics, train_transe
 
 
 def test_topk_cosine_matches_brute_force(spark):
@@ -27,29 +28,51 @@ def test_topk_cosine_matches_brute_force(spark):
         assert [got[(q, k + 1)] for k in range(7)] == [f"c{i:03d}" for i in order]
 
 
-def test_transe_gradient_matches_numpy(spark):
-    rng = np.random.default_rng(3)
-    ents = rng.normal(size=(4, 3))
-    rels = rng.normal(size=(2, 3))
-    rows = [(0, 0, 1, 1.0), (2, 1, 3, -1.0)]
-    edf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(ents)], "id long, vec array<double>")
-    rdf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rels)], "id long, vec array<double>")
-    tdf = spark.createDataFrame(rows, "h long, r long, t long, y double")
-    got = {(r["h"], r["t"]): (r["loss"], np.array(r["g"])) for r in transe_gradients(tdf, edf, rdf, 2).collect()}
-    for h, r, t, y in rows:
-        d = ents[h] + rels[r] - ents[t]
-        score = -np.abs(d).sum()
-        loss = np.log1p(np.exp(-y * score))
-        # d(loss/2)/dd by finite differences of the mean loss.
-        num = np.zeros(3)
-        for j in range(3):
-            e = np.zeros(3)
-            e[j] = 1e-6
-            lp = np.log1p(np.exp(-y * -np.abs(d + e).sum())) / 2
-            lm = np.log1p(np.exp(-y * -np.abs(d - e).sum())) / 2
-            num[j] = (lp - lm) / 2e-6
-        assert got[(h, t)][0] == pytest.approx(loss)
-        assert np.allclose(got[(h, t)][1], num, atol=1e-6)
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Blocks so small that a tiny search needs many of them."""
+    for name, size in {"QUERY_BLOCK": 3, "CANDIDATE_BLOCK": 5, "SCORE_BYTES": 8}.items():
+        monkeypatch.setattr(similarity, name, size)
+
+
+def test_search_over_many_blocks_breaks_ties_by_name(spark, small_blocks):
+    cdf = spark.createDataFrame([(f"c{i:02d}", [1.0, float(i % 2)]) for i in range(40)], "entity string, cv array<double>")
+    qdf = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(8)] + [(8, [0.0, 0.0])], "qid long, qv array<double>")
+    found = similarity.topk_search(cdf, qdf, "qid", cosine_scores("qv", "cv"), 3, "entity", "qid long, score double, entity string")
+    got = {}
+    for r in found.orderBy("qid", "rank").collect():
+        got.setdefault(r["qid"], []).append(r["entity"])
+    assert got == {i: ["c01", "c03", "c05"] for i in range(8)} | {8: ["c00", "c01", "c02"]}
+    assert similarity.topk_search(cdf, qdf.limit(0), "qid", cosine_scores("qv", "cv"), 3, "entity", "qid long, score double, entity string").count() == 0
+
+
+def test_transe_gradient_matches_finite_differences():
+    d, y = np.random.default_rng(3).normal(size=(4, 3)), np.array([1.0, -1.0, 1.0, -1.0])
+
+    def loss(x):
+        return np.log1p(np.exp(y * np.abs(x).sum(axis=1)))
+
+    got, gradient = loss_and_gradient(d, y)
+    assert np.allclose(got, loss(d))
+    for at in np.ndindex(d.shape):
+        e = np.zeros_like(d)
+        e[at] = 1e-6
+        assert gradient[at] == pytest.approx((loss(d + e).mean() - loss(d - e).mean()) / 2e-6, abs=1e-6)
+
+
+def test_held_out_links_rank_above_chance(spark, monkeypatch):
+    """Two groups of 20 entities that link only among themselves, trained in several shards."""
+    monkeypatch.setattr(transe, "SHARD_TRIPLES", 150)
+    rng = np.random.default_rng(2)
+    links = sorted({(int(h), 0, int(20 * (h // 20) + t)) for h, t in zip(rng.integers(0, 40, 600), rng.integers(0, 20, 600))})
+    held = [x for i, x in enumerate(links) if i % 10 == 0]
+    rows = [(*x, "test" if x in held else "train") for x in links]
+    enc = spark.createDataFrame(rows, "h long, r long, t long, split string")
+    model = train_transe(enc, 40, 1, TransEConfig(dim=8, epochs=12, batch_size=32, lr=0.05))
+    ranks = link_ranks(enc.where("split = 'test'"), model, enc)
+    row = ranking_metrics(ranks).first()
+    # Some 27 entities are no known link of a given one, so chance is a mean rank of about 14.
+    assert row["n_ranks"] == 2 * len(held) and row["mean_rank"] < 10
 
 
 def test_transe_loss_falls(spark):
@@ -61,10 +84,12 @@ def test_transe_loss_falls(spark):
     assert losses[-1] < losses[0]
 
 
-def test_filtered_link_ranks_match_brute_force(spark):
+def test_filtered_link_ranks_match_brute_force(spark, small_blocks):
     rng = np.random.default_rng(5)
     n, dim = 12, 3
     ents = np.round(rng.normal(size=(n, dim)), 3)
+    ents[2] = ents[1]  # a known tail that ties with the true one
+    ents[7] = ents[1]  # an unknown one
     rels = np.round(rng.normal(size=(2, dim)), 3)
     known = {(0, 0, 1), (0, 0, 2), (3, 1, 1), (4, 1, 1), (5, 0, 6)}
     test = [(0, 0, 1), (4, 1, 1)]
@@ -86,7 +111,7 @@ def test_filtered_link_ranks_match_brute_force(spark):
             cands = [(h, r, e) if side == "tail" else (e, r, t) for e in range(n)]
             scores = [score(*c) for c in cands]
             above = sum(1 for c, s in zip(cands, scores) if s > true and c not in known)
-            equal = sum(1 for c, s in zip(cands, scores) if s == true) - 1
+            equal = sum(1 for c, s in zip(cands, scores) if s == true and c not in known)
             assert ranks[(qids[(h, r, t)], side)] == pytest.approx(1 + above + equal / 2)
 
 
