@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchgraph.session import checkpoint_root
+
 # Largest row count a lookup table may have to be broadcast to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -14,11 +16,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when its measured row count is at most ``max_rows``.
 
-    The table is cached before counting so the count and the join read the same rows.
-    Above the bound the hint is left off and Spark plans a shuffle join instead.
+    The table is checkpointed first, so that the count and the join read the same rows and a
+    chain of look-ups into a table's own groups does not double the plan at each step.  Above
+    the bound the hint is left off and Spark plans a shuffle join instead.
     """
-    cached = small.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    checkpoint_root(small.sparkSession)
+    stored = small.checkpoint()
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def null_safe_join(

@@ -7,7 +7,7 @@ are windows over a club's few seasons, and everything else is a single aggregati
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchgraph.functions.columns import OVERALL_BANDS, PRESTIGE_BANDS, bucketize, composite_key, mint_iri, round_half_even
@@ -54,6 +54,40 @@ def with_crosswalk_ids(clubs: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def league_countries(crosswalk: DataFrame) -> DataFrame:
+    """(league_name, league_country): leagues whose name only one country of the crosswalk uses."""
+    countries = crosswalk.groupBy(F.trim("league_name").alias("league_name")).agg(
+        F.min("league_nationality_name").alias("league_country"), F.max("league_nationality_name").alias("_last")
+    )
+    return countries.where(F.col("league_country") == F.col("_last")).drop("_last")
+
+
+def with_league_ids(rows: DataFrame, country: Column, crosswalk: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Sets each row's league country, id and level from its league name and ``country``.
+
+    Names are compared without spaces around them.  Where the crosswalk lacks the league in
+    that country, as for clubs that play abroad, ``rules`` (league_name, league_country) tell
+    the league's country; by default, those of ``league_countries``.  No match gives null ids.
+    """
+    known = crosswalk.groupBy(
+        F.trim("league_name").alias("league_name"), F.col("league_nationality_name").alias("_country")
+    ).agg(F.min(F.struct("league_id", "league_level")).alias("_league"))
+    rules = league_countries(crosswalk) if rules is None else rules
+    rows = rows.withColumns({"league_name": F.trim("league_name"), "_country": country}).drop("league_id", "league_level")
+    at_home = known.select("league_name", "_country", F.col("_league").alias("_home"))
+    abroad = rules.join(known.withColumnRenamed("_country", "league_country"), ["league_name", "league_country"])
+    joined = rows.join(at_home, ["league_name", "_country"], "left").join(abroad, "league_name", "left")
+    league = F.coalesce("_home", "_league")
+    return joined.select(
+        *rows.drop("_country").columns,
+        F.when(F.col("_home").isNull() & F.col("_league").isNotNull(), F.col("league_country"))
+        .otherwise(F.col("_country"))
+        .alias("league_nationality_name"),
+        league["league_id"].alias("league_id"),
+        league["league_level"].alias("league_level"),
+    )
+
+
 def crosswalk_league_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """League id and level of each club season from the hand-kept crosswalk."""
     clubs = distinct_clubs(spark, data_dir)

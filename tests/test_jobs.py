@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from pitchgraph.operators import upsert
 from pitchgraph.operators.upsert import merge_into
 from pitchgraph.plans import jobs
-from pitchgraph.session import scratch_path
+from pitchgraph.session import remove_written, scratch_path
 from pitchgraph.sources.ntriples import TRIPLE_COLUMNS
 from pitchgraph.sources.tables import distinct_clubs
-from pitchgraph.streaming.players_stream import player_stream_triples, stream_players_to_triples
+from pitchgraph.streaming.players_stream import append_batch, player_stream_triples, read_graph, stream_players_to_triples
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -58,3 +59,58 @@ def test_merge_replaces_by_key_and_is_idempotent(spark):
 def test_clubs_keep_one_row_per_key(spark, folder):
     clubs = distinct_clubs(spark, folder)
     assert clubs.count() == clubs.select("team_id", "fifa_version").distinct().count()
+
+
+def test_stopped_merge_is_finished_by_the_next(spark, monkeypatch):
+    path = scratch_path(spark, "stopped_merge")
+    columns = "id long, v long, x long"
+    spark.createDataFrame([(1, 20, 50), (2, 20, 60), (1, 21, 55)], columns).write.partitionBy("v").parquet(path)
+
+    def stop(stored_path, *_):
+        # The stop comes when the old partition is gone and the new one is not yet there.
+        remove_written(spark, f"{stored_path}/v=20")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(upsert, "_replace_partitions", stop)
+        merge_into(path, spark.createDataFrame([(2, 20, 61)], columns), ["id", "v"], "v")
+    for _ in range(2):
+        table = merge_into(path, spark.createDataFrame([(3, 21, 70)], columns), ["id", "v"], "v")
+        assert sorted(map(tuple, table.select("id", "v", "x").collect())) == [(1, 20, 50), (1, 21, 55), (2, 20, 61), (3, 21, 70)]
+
+
+def test_replayed_batch_adds_no_triples(spark):
+    path = scratch_path(spark, "replayed")
+    batch = spark.createDataFrame([("s", "p", "o", "iri", None, None)] * 2, "s string, p string, o string, o_kind string, datatype string, lang string")
+    write = append_batch(path)
+    for batch_id in (0, 0, 1):
+        write(batch, batch_id)
+    assert read_graph(spark, path).count() == 1
+
+
+def test_league_look_up(spark):
+    """Clubs abroad, names with spaces, one name in two countries, and missing club seasons."""
+    crosswalk = spark.createDataFrame(
+        [("Ligue 1 ", "France", 1, 1), ("Premier League", "England", 2, 1), ("Premier League", "Russia", 3, 1)],
+        "league_name string, league_nationality_name string, league_id long, league_level long",
+    )
+    clubs = spark.createDataFrame(
+        [(10, 20, "Ligue 1", "Monaco"), (11, 20, "Premier League", "Russia"), (12, 20, "Premier League", "Wales")],
+        "team_id long, fifa_version long, league_name string, nationality_name string",
+    )
+    players = spark.createDataFrame(
+        [(10, 21, "Ligue 1"), (11, 21, "Premier League "), (12, 20, "Premier League"), (99, 20, "Ligue 1"), (99, 20, "Other"), (None, 20, None)],
+        "club_team_id long, fifa_version long, league_name string",
+    ).withColumns({"league_id": F.lit(0), "league_level": F.lit(0)})
+
+    def leagues(rules=None):
+        found = jobs.with_player_leagues(players, clubs, crosswalk, rules).collect()
+        return {(r["club_team_id"], r["league_name"]): (r["league_nationality_name"], r["league_id"]) for r in found}
+
+    expected = {
+        (10, "Ligue 1"): ("France", 1), (11, "Premier League"): ("Russia", 3), (12, "Premier League"): ("Wales", None),
+        (99, "Ligue 1"): ("France", 1), (99, "Other"): (None, None), (None, None): (None, None),
+    }
+    assert leagues() == expected
+    rules = spark.createDataFrame([("Premier League", "England")], "league_name string, league_country string")
+    assert leagues(rules)[12, "Premier League"] == ("England", 2)
