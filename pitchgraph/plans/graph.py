@@ -29,7 +29,7 @@ from pitchgraph.operators.imputation import standardize
 from pitchgraph.operators.joins import checked_broadcast
 from pitchgraph.operators.ranking import global_rank, split_by_position
 from pitchgraph.operators.similarity import topk_search
-from pitchgraph.session import scratch_path
+from pitchgraph.session import checkpoint_root, scratch_path
 from pitchgraph.sources.ntriples import TRIPLE_COLUMNS, format_triples, parse_ntriples, read_triples
 from pitchgraph.sources.tables import read_table
 
@@ -472,30 +472,51 @@ def _attribute_score(weights: dict[str, float]):
         s = weights["position"] * equal_term(qblock["position_category"], batch["position_category"])
         s = s + weights["physic"] * rating_term(qblock["physic"], batch["physic"])
         s = s + weights["composure"] * rating_term(qblock["mentality_composure"], batch["mentality_composure"])
-        s = s + weights["work_rate"] * equal_term(qblock["work_rate"], batch["work_rate"])
-        same = qblock["base_id"].to_numpy(dtype=object)[:, None] == batch["base_id"].to_numpy(dtype=object)[None, :]
-        return np.where(same, np.nan, np.round(s, 9))
+        return np.round(s + weights["work_rate"] * equal_term(qblock["work_rate"], batch["work_rate"]), 9)
 
     return score
 
 
+PROFILE = ["position_category", "physic", "mentality_composure", "work_rate"]
+
+
 def attribute_rerank(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Top five other players per request by attribute similarity alone."""
-    t = load_triples(spark, data_dir)
-    players = player_attributes(t).withColumn("base_id", F.regexp_extract("iri", PLAYER_IRI_RE, 1))
-    players = players.select("iri", "base_id", "position_category", "physic", "mentality_composure", "work_rate")
+    """Top five other players per request by attribute similarity alone.
+
+    Players with equal attributes share a profile, and only profiles are compared: their
+    number has a ceiling however many players there are.  Of the rows that rank before an
+    answer, at most ``own`` are seasons of the requested player, so the best ``k + own``
+    profiles, with the first ``k + own`` players of each, hold the whole answer.
+    """
+    from pyspark.sql import Window
+
+    checkpoint_root(spark)
+    attributes = player_attributes(load_triples(spark, data_dir))
+    profile = F.to_json(F.struct(*PROFILE), {"ignoreNullFields": "false"}).alias("profile")
+    base = F.regexp_extract("iri", PLAYER_IRI_RE, 1).alias("base_id")
+    players = attributes.select("iri", base, *PROFILE, profile).checkpoint()
+    own = players.groupBy("base_id").count().agg(F.max("count")).first()[0] or 0
+    wanted = k + own
+
     requests = read_table(spark, data_dir, "search_requests").select("request_id", F.col("player_iri").alias("iri"))
-    queries = requests.join(players, "iri").select(
-        "request_id", "base_id", "position_category", "physic", "mentality_composure", "work_rate"
-    )
+    queries = requests.join(players, "iri").withColumnsRenamed({"base_id": "own_id", "profile": "own_profile"})
+    profiles = players.groupBy("profile", *PROFILE).agg(F.min("iri").alias("first_iri"))
     found = topk_search(
-        players.withColumnRenamed("iri", "candidate"),
-        queries,
-        "request_id",
+        profiles,
+        queries.select("own_profile", *PROFILE).distinct(),
+        "own_profile",
         _attribute_score(ATTRIBUTE_WEIGHTS),
-        k,
-        "candidate",
-        "request_id long, score double, candidate string",
+        wanted,
+        "first_iri",
+        "own_profile string, score double, first_iri string, profile string",
     )
-    return found.select("request_id", F.col("rank").cast("int").alias("rank"), "candidate", "score")
-
+    place = F.row_number().over(Window.partitionBy("profile").orderBy("iri"))
+    members = players.select("profile", "base_id", F.col("iri").alias("candidate"), place.alias("place"))
+    pairs = (
+        queries.select("request_id", "own_id", "own_profile")
+        .join(found.select("own_profile", "score", "profile"), "own_profile")
+        .join(members.where(F.col("place") <= wanted), "profile")
+        .where(F.col("base_id") != F.col("own_id"))
+    )
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.col("score").desc(), "candidate"))
+    return pairs.select("request_id", rank.alias("rank"), "candidate", "score").where(F.col("rank") <= k)

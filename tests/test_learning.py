@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from pitchgraph.operators.gcn import GCNConfig, backward, forward, init_weights, propagate
 from pitchgraph.operators.graph_features import normalized_edges
 from pitchgraph.operators.similarity import cosine_scores, topk_search
 from pitchgraph.operators import similarity, transe
 from pitchgraph.operators.transe import TransEConfig, TransEModel, link_ranks, loss_and_gradient, ranking_metrics, train_transe
+from pitchgraph.plans import graph
 
 
 def test_topk_cosine_matches_brute_force(spark):
@@ -168,3 +170,33 @@ def test_gcn_gradients_match_finite_differences(spark):
             wm[k][idx] -= 1e-6
             num[idx] = (mse(wp) - mse(wm)) / 2e-6
         assert np.allclose(grads[k], num, atol=1e-5), k
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.001"])
+def test_attribute_search_matches_brute_force(spark, size):
+    folder = f"{data_root()}/{size}"
+    players = [r.asDict() for r in graph.player_attributes(graph.load_triples(spark, folder)).collect()]
+    by_iri = {p["iri"]: p for p in players}
+
+    def base(iri):
+        return iri.rsplit("_", 2)[1]
+
+    def score(a, b):
+        def equal(c):
+            return a[c] is not None and a[c] == b[c]
+
+        def near(c):
+            return 0.0 if a[c] is None or b[c] is None else 1 - abs(a[c] - b[c]) / 100
+
+        return round(0.25 * equal("position_category") + 0.1 * near("physic") + 0.1 * near("mentality_composure") + 0.1 * equal("work_rate"), 9)
+
+    expected = set()
+    for r in spark.read.parquet(f"{folder}/search_requests.parquet").distinct().collect():
+        if r["player_iri"] in by_iri:
+            own = by_iri[r["player_iri"]]
+            others = sorted((-score(own, p), p["iri"]) for p in players if base(p["iri"]) != base(own["iri"]))[:5]
+            expected |= {(r["request_id"], n + 1, iri, -s) for n, (s, iri) in enumerate(others)}
+    got = graph.attribute_rerank(spark, folder).collect()
+    assert expected and {(r[0], r[1], r[2], round(r[3], 6)) for r in got} == {
+        (a, b, c, round(d, 6)) for a, b, c, d in expected
+    }
