@@ -140,7 +140,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
     runs = laid.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1))))
     first = F.greatest(F.col("block") * block_words, "start") - F.col("start")
     last = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size")) - F.col("start")
-    taken = runs.join(drawn, ["source_id", "block"]).join(F.broadcast(sources.select("source_id", "blocks")), "source_id").select(
+    # The drawn blocks come from a few rows of sources but grow with the input: without the hint, Spark would broadcast them.
+    taken = runs.join(drawn.hint("merge"), ["source_id", "block"]).join(F.broadcast(sources.select("source_id", "blocks")), "source_id").select(
         ROW, "doc_id", first.alias("first_word"), (last - first).alias("words"), "shard", "slot", F.floor(F.col("slot") / F.col("blocks")).alias("turn"))
     return known.select(ROW, "doc_id", "source", "size", "source_size", "target"), taken
 
