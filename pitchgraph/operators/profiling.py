@@ -227,10 +227,13 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
 
 
 def table_counts(df: DataFrame, table_name: str, entity: str, version: str = "fifa_version") -> DataFrame:
-    """Rows, distinct rows, columns, distinct entities and versions of a table."""
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*df.columns)).alias("n_distinct_rows"),
+    """Rows, distinct rows, columns, distinct entities and versions of a table.
+
+    Rows that share entity and version are copies, so only these two columns are read.
+    """
+    return df.groupBy(entity, version).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct(F.struct(entity)).alias("n_entities"),
         F.count_distinct(F.struct(version)).alias("n_versions"),
     ).select(

@@ -327,12 +327,12 @@ def approx_players_per_league(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def _distinct_values(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
-    return read_table(spark, data_dir, "players_raw").distinct().select(col)
+    return distinct_players(spark, data_dir).select(col)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, interpolated quartiles, mean, max and null count of key ratings and value."""
-    rows = read_table(spark, data_dir, "players_raw").distinct()
+    rows = distinct_players(spark, data_dir)
     return profiling.numeric_summary(rows, ["overall", "potential", "age", "value_eur"])
 
 

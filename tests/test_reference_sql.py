@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_root, duck_for
-from pitchgraph.plans import clubs, graph, graph_sql, players
+from pitchgraph.plans import careers, club_groups, clubs, graph, graph_faults, graph_sql, players
 
 CASES = [
     ("typed_player_rows", players.typed_player_rows, players.TYPED_PLAYER_ROWS_SQL),
@@ -60,6 +60,13 @@ CASES = [
     ("gcn_propagation_step", graph.gcn_propagation_step, graph_sql.GCN_PROPAGATION_STEP_SQL),
     ("ontology_triples", graph.ontology_triples, graph_sql.ONTOLOGY_TRIPLES_SQL),
     ("graph_with_ontology", graph.graph_with_ontology, graph_sql.GRAPH_WITH_ONTOLOGY_SQL),
+    ("player_transfers", careers.player_transfers, careers.PLAYER_TRANSFERS_SQL),
+    ("players_without_join_date", careers.players_without_join_date, careers.PLAYERS_WITHOUT_JOIN_DATE_SQL),
+    ("player_league_lookup", careers.player_league_lookup, careers.PLAYER_LEAGUE_LOOKUP_SQL),
+    ("club_rivalry_components", club_groups.club_rivalry_components, club_groups.CLUB_RIVALRY_COMPONENTS_SQL),
+    ("fill_club_prestige", club_groups.fill_club_prestige, club_groups.FILL_CLUB_PRESTIGE_SQL),
+    ("check_graph_against_ontology", graph_faults.check_graph_against_ontology, graph_faults.CHECK_GRAPH_AGAINST_ONTOLOGY_SQL),
+    ("unseen_entity_report", graph_faults.unseen_entity_report, graph_faults.UNSEEN_ENTITY_REPORT_SQL),
 ]
 
 FOLDERS = ["odd", "sf0.001"]
