@@ -12,7 +12,7 @@ from pitchgraph.operators.graph_features import normalized_edges
 from pitchgraph.operators.similarity import cosine_scores, topk_search
 from pitchgraph.operators import similarity, transe
 from pitchgraph.operators.transe import TransEConfig, TransEModel, link_ranks, loss_and_gradient, ranking_metrics, train_transe
-from pitchgraph.plans import graph
+from pitchgraph.plans import graph, learning
 
 
 def test_topk_cosine_matches_brute_force(spark):
@@ -200,3 +200,38 @@ def test_attribute_search_matches_brute_force(spark, size):
     assert expected and {(r[0], r[1], r[2], round(r[3], 6)) for r in got} == {
         (a, b, c, round(d, 6)) for a, b, c, d in expected
     }
+
+
+def test_reloaded_models_score_alike(spark):
+    cfg, gcn = TransEConfig(dim=8, epochs=1), GCNConfig(hidden=4, epochs=2)
+    rows = learning.save_and_reload_model(spark, f"{data_root()}/sf0.001", cfg, gcn)
+    counts = dict(rows.groupBy("model").count().collect())
+    assert set(counts) == {"links", "potential"}
+    assert counts["potential"] == graph.node_index(spark, f"{data_root()}/sf0.001").count()
+
+
+def test_similar_players_are_the_best_other_players(spark):
+    """With a shortlist that holds every player, the answer is the best of all other players."""
+    folder = f"{data_root()}/sf0.001"
+    enc, model, _ = learning.fit(spark, folder, TransEConfig(dim=8, epochs=1))
+    got = {}
+    for r in learning.similar_from_model(spark, folder, enc, model).orderBy("request_id", "rank").collect():
+        got.setdefault(r["request_id"], []).append((r["iri"], r["final_score"]))
+    vectors = {r["label"]: np.array(r["vec"]) for r in enc.entities.join(model.entities, "id").collect()}
+    players = {r["iri"]: r for r in graph.player_attribute_table(spark, folder).collect() if r["iri"] in vectors}
+
+    def score(a, b):
+        x, y, u, v = players[a], players[b], vectors[a], vectors[b]
+        near = [0 if None in (x[c], y[c]) else 1 - abs(x[c] - y[c]) / 100 for c in ("physic", "mentality_composure")]
+        position = x["position_category"] is not None and x["position_category"] == y["position_category"]
+        cosine = u @ v / np.linalg.norm(u) / np.linalg.norm(v)
+        return 0.4 * cosine + 0.25 * position + 0.1 * sum(near) + 0.1 * (x["work_rate"] == y["work_rate"])
+
+    requests = [r for r in spark.read.parquet(f"{folder}/search_requests.parquet").collect() if r["player_iri"] in players]
+    assert requests and set(got) == {r["request_id"] for r in requests}
+    for r in requests:
+        own = r["player_iri"]
+        best = sorted((score(own, p) for p in players if p.split("_")[1] != own.split("_")[1]), reverse=True)
+        found = got[r["request_id"]]
+        assert [s for _, s in found] == pytest.approx(best[: r["top_k"] or 5], abs=1e-6)
+        assert all(score(own, p) == pytest.approx(s, abs=1e-6) for p, s in found)
