@@ -1,9 +1,9 @@
 """Drops lines that follow a template which recurs across documents.
 
 Lines are sorted into a tree of fixed depth: first by their number of tokens, then by their
-leading tokens. Tokens with a digit are variable fields. In a leaf of the tree, the commonest
-line is the template; lines that agree with it in most of their stretches follow it, and the
-stretches in which they differ are variable as well.
+leading tokens. Tokens with a digit are variable fields. What follows the leading tokens is cut
+into stretches. Lines of a leaf follow one template if they agree in all stretches but a quarter;
+a leaf has as many templates as its lines have in common.
 """
 
 from __future__ import annotations
@@ -15,13 +15,10 @@ from pitchgraph.llm.tables import ROW, numbered, stored
 
 LEADING = 3
 STRETCHES = 8
-#: Stretches in which a line must agree with its leaf's template.
-AGREEING = 6
 #: Unrelated documents that must hold a template before its lines are dropped.
 DOCUMENTS = 20
-#: Share of a template's lines that must come from unrelated documents; below it, the template
-#: belongs to a text that was copied often.
-UNRELATED = 0.3
+#: Lines of a document by which its copies are told.
+SAMPLED = 8
 
 SPACE = r"[\x20\t-\r]"
 #: A whole token with a digit; it starts at a token's first character, so long tokens are read once.
@@ -33,56 +30,93 @@ def line_array(text: Column) -> Column:
 
 
 def stretch_hashes(line: Column, tokens: Column) -> Column:
-    """Hashes of STRETCHES runs of tokens, as equal in number as can be."""
-    ends = [F.length(F.call_function("substring_index", line, F.lit(" "), (tokens * k / STRETCHES).cast("int"))) for k in range(1, STRETCHES)]
-    bounds = [F.lit(0), *ends, F.length(line)]
+    """Hashes of STRETCHES runs of the tokens after the leading ones, as equal in number as can be."""
+    rest = F.greatest(tokens - LEADING, F.lit(0))
+    ends = [F.length(F.call_function("substring_index", line, F.lit(" "), (LEADING + F.floor(rest * k / STRETCHES)).cast("int"))) for k in range(STRETCHES)]
+    bounds = [*ends, F.length(line)]
     return F.array(*(F.hash(F.substr(line, a + 1, b - a)) for a, b in zip(bounds, bounds[1:], strict=False)))
 
 
+def sampled_lines(docs: DataFrame) -> DataFrame:
+    """Each document with the smallest hashes of its lines."""
+    hashes = F.array_distinct(F.transform(line_array(F.col("text")), lambda x: F.xxhash64(x)))
+    return docs.select(ROW, "text", F.slice(F.array_sort(F.array_remove(hashes, F.xxhash64(F.lit("")))), 1, SAMPLED).alias("sample"))
+
+
 def placed_lines(docs: DataFrame) -> DataFrame:
-    """Each line that has a token, with its leaf in the tree and its document's kin.
+    """Each line that has a token, with its leaf in the tree and its place in the document's sample (0 if it is not there).
 
-    ``kin`` stands for the two lines with the smallest hashes among the document's others. Copies
-    and edited copies of one document mostly share it, so that they count as one document.
+    ``fields`` is the number of stretches in which the line may differ from others of its template.
     """
-    lines = line_array(F.col("text"))
-    smallest = F.slice(F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))), 1, 3)
     # Both arrays are bound to one lambda variable, so that they are made once per document.
-    whole = F.array(F.struct(lines.alias("lines"), smallest.alias("smallest")))
+    whole = F.array(F.struct(line_array(F.col("text")).alias("lines"), F.col("sample")))
 
-    def with_kin(document: Column) -> Column:
+    def with_place(document: Column) -> Column:
         return F.transform(document["lines"], lambda line, n: F.struct(
-            n.alias("position"), line.alias("line"),
-            F.xxhash64(F.slice(F.array_remove(document["smallest"], F.xxhash64(line)), 1, 2)).alias("kin")))
+            n.alias("position"), line.alias("line"), F.array_position(document["sample"], F.xxhash64(line)).cast("int").alias("sampled")))
 
     masked = F.regexp_replace(F.regexp_replace("line", VARIABLE, "<*>"), f"{SPACE}+", " ")
     general = F.trim(F.when(F.col("line").rlike(r"[0-9\t-\r]|\x20\x20"), masked).otherwise(F.col("line")))
     tokens = F.length("general") - F.length(F.replace("general", F.lit(" "), F.lit(""))) + 1
+    filled = F.least(F.greatest(F.col("tokens") - LEADING, F.lit(0)), F.lit(STRETCHES))
     return (
-        docs.select(ROW, F.inline(F.flatten(F.transform(whole, with_kin)))).where(F.col("line").rlike(r"[^\x20\t-\r]"))
-        .select(ROW, "position", "kin", general.alias("general"))
-        .select(ROW, "position", "kin", "general", tokens.alias("tokens"))
-        .select(ROW, "position", "kin", stretch_hashes(F.col("general"), F.col("tokens")).alias("stretches"),
-                F.xxhash64("tokens", F.substring_index("general", " ", LEADING)).alias("leaf"))
+        sampled_lines(docs).select(ROW, F.inline(F.flatten(F.transform(whole, with_place)))).where(F.col("line").rlike(r"[^\x20\t-\r]"))
+        .select(ROW, "position", "sampled", general.alias("general"))
+        .select(ROW, "position", "sampled", "general", tokens.alias("tokens"))
+        .select(ROW, "position", "sampled", stretch_hashes(F.col("general"), F.col("tokens")).alias("stretches"),
+                F.floor(filled / 4).cast("int").alias("fields"), F.xxhash64("tokens", F.substring_index("general", " ", LEADING)).alias("leaf"))
     )
 
 
-def recurring_lines(lines: DataFrame, documents: int) -> DataFrame:
-    """The rows and positions of lines whose template is found in that many unrelated documents."""
-    leaves = (
-        lines.groupBy("leaf", "stretches").count()
-        .groupBy("leaf").agg(F.max_by("stretches", F.struct("count", "stretches")).alias("template"), F.sum("count").alias("lines"))
-        .where(F.col("lines") >= documents).drop("lines")
-    )
-    agreeing = F.size(F.filter(F.zip_with("stretches", "template", lambda a, b: a == b), lambda same: same))
-    followed = lines.join(leaves, "leaf").select(
-        ROW, "position", "kin", F.xxhash64("leaf", F.when(agreeing >= AGREEING, F.col("template")).otherwise(F.col("stretches"))).alias("template"))
-    common = (
-        followed.groupBy("template", "kin").agg(F.count("*").alias("lines"))
-        .groupBy("template").agg(F.count("*").alias("kins"), F.sum("lines").alias("lines"))
-        .where((F.col("kins") >= documents) & (F.col("kins") >= UNRELATED * F.col("lines"))).select("template")
-    )
-    return followed.join(common, "template").select(ROW, "position")
+def document_samples(docs: DataFrame) -> DataFrame:
+    """Each document's sampled lines, with the number of documents that have each in their sample."""
+    sampled = sampled_lines(docs).select(ROW, F.posexplode("sample").alias("n", "hash"))
+    uses = sampled.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
+    return sampled.join(uses, "hash", "left").groupBy(ROW).agg(
+        F.collect_list(F.struct(F.coalesce("uses", F.lit(1)).alias("uses"), "hash", (F.col("n") + 1).alias("sampled"))).alias("sample"))
+
+
+def kin(sample: Column, own: Column) -> Column:
+    """A number that copies and edited copies of a document share.
+
+    If most of its lines other than ``own`` stand in other documents as well, it is the commonest of
+    them. Else it is the document's rarest line, whatever ``own`` is, so that the document counts once.
+    """
+    others = F.filter(sample, lambda x: ~F.array_contains(own, x["sampled"]))
+    ordered = F.array_sort(F.when(F.size(others) > 0, others).otherwise(sample))
+    shared = F.size(F.filter(ordered, lambda x: x["uses"] > 1))
+    return F.when(2 * shared > F.size(ordered), F.element_at(ordered, -1)["hash"]).otherwise(F.array_min(sample)["hash"])
+
+
+def templates() -> Column:
+    """Every template that a line can follow: its leaf and stretches without those that may differ."""
+
+    def without(*fields: int) -> Column:
+        return F.xxhash64("leaf", F.lit(str(fields)), *(F.col("stretches")[k] for k in range(STRETCHES) if k not in fields))
+
+    one = F.array(*(without(k) for k in range(STRETCHES)))
+    two = F.array(*(without(j, k) for k in range(STRETCHES) for j in range(k)))
+    return F.when(F.col("fields") == 0, F.array(without())).when(F.col("fields") == 1, one).otherwise(two)
+
+
+def recurring_lines(lines: DataFrame, samples: DataFrame, documents: int) -> DataFrame:
+    """The rows and positions of lines with a template that is found in that many unrelated documents."""
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= documents).select("leaf")
+    wording = F.xxhash64("leaf", "stretches").alias("wording")
+    dense = lines.join(leaves, "leaf", "left_semi").select(ROW, "position", "sampled", "leaf", "fields", "stretches", wording)
+    held = dense.groupBy(ROW, "wording").agg(
+        F.first("leaf").alias("leaf"), F.first("fields").alias("fields"), F.first("stretches").alias("stretches"), F.collect_set("sampled").alias("own"))
+    kins = stored(held.join(samples, ROW).select("wording", "leaf", "fields", "stretches", kin(F.col("sample"), F.col("own")).alias("kin")).distinct())
+    # A wording that is common by itself makes all its templates common; its documents need not be counted again for each.
+    common = stored(kins.groupBy("wording").agg(
+        F.count("*").alias("kins"), F.first("leaf").alias("leaf"), F.first("fields").alias("fields"), F.first("stretches").alias("stretches"))
+        .where(F.col("kins") >= documents).drop("kins"))
+    rare = kins.join(common, "wording", "left_anti").where("fields > 0").select("wording", "kin", F.explode(templates()).alias("template"))
+    followed = rare.select("template", "kin").unionByName(common.where("fields > 0").select(F.explode(templates()).alias("template"), F.lit(None).cast("long").alias("kin")))
+    recurring = followed.distinct().groupBy("template").agg(F.count("kin").alias("kins"), F.count("*").alias("all")).where(
+        (F.col("kins") >= documents) | (F.col("all") > F.col("kins"))).select("template")
+    wordings = common.select("wording").unionByName(rare.join(recurring, "template", "left_semi").select("wording").distinct())
+    return dense.join(wordings, "wording", "left_semi").select(ROW, "position")
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
@@ -93,9 +127,10 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     alike and count as one document. ``docs`` must come from storage.
     """
     docs = numbered(docs.drop("n_lines", "n_removed"))
-    lines = stored(placed_lines(docs.select(ROW, "text").where("text is not null")))
+    texts = docs.select(ROW, "text").where("text is not null")
+    lines = stored(placed_lines(texts))
     removed = (
-        recurring_lines(lines, documents).groupBy(ROW).agg(F.collect_set("position").alias("removed_positions"))
+        recurring_lines(lines, document_samples(texts), documents).groupBy(ROW).agg(F.collect_set("position").alias("removed_positions"))
         .join(lines.groupBy(ROW).agg(F.count("*").alias("filled_lines")), ROW)
         .where(F.size("removed_positions") < F.col("filled_lines")).drop("filled_lines")
     )

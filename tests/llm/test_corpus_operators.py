@@ -204,6 +204,21 @@ def test_recurring_lines(docs):
         assert (found[doc_id].n_lines, found[doc_id].n_removed) == (len(lines), len(lines) - len(kept))
 
 
+def without_templates(spark, folder, texts: list[str]) -> list[str]:
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(folder / "t"))
+    return [r.text for r in drop_recurring_lines(spark.read.parquet(str(folder / "t"))).orderBy("doc_id").collect()]
+
+
+def test_recurring_lines_repeated_in_documents_and_copies(spark, tmp_path):
+    own = [[prose(1000 * n + k, 12) for k in range(6)] for n in range(30)]
+    threads = ["\n".join(f"{x}\nReply or share" for x in lines) for lines in own]
+    # One article in many slightly edited copies; it quotes a line of the threads and has lines of its own.
+    article = [prose(70000 + k, 12) for k in range(20)]
+    copies = ["\n".join([*article[: n % 20], prose(80000 + n, 12), *article[n % 20 + 1 :], "Reply or share"]) for n in range(200)]
+    found = without_templates(spark, tmp_path, threads + copies)
+    assert found == [t.replace("\nReply or share", "") for t in threads + copies]
+
+
 def test_quality_separates_held_out_documents(spark, tmp_path):
     texts = [(n, prose(n, 120) if n % 3 else " ".join(x + "%%%" for x in prose(n, 120).split())) for n in range(400)]
     texts += [(1000, None), (1001, "too short"), (1002, "again and again " * 40)]
