@@ -219,6 +219,16 @@ def test_recurring_lines_repeated_in_documents_and_copies(spark, tmp_path):
     assert found == [t.replace("\nReply or share", "") for t in threads + copies]
 
 
+def test_leaf_with_several_templates_and_short_lines(spark, tmp_path):
+    """Lines that begin alike: two templates with a name in them, and short ones that differ in their last word."""
+    first = [f"Posted by the {WORDS[n]} team in our weekly forum about gardens and trees" for n in range(30)]
+    second = [f"Posted by the editors after a long {WORDS[n]} debate on prices and wages" for n in range(30)]
+    short = [f"I do not {WORDS[n]}" for n in range(30)]
+    own = [[prose(1000 * n + k, 12) for k in range(4)] for n in range(30)]
+    texts = ["\n".join([*lines, *third]) for lines, third in zip(own, zip(first, second, short, strict=True), strict=True)]
+    assert without_templates(spark, tmp_path, texts) == ["\n".join([*lines, x]) for lines, x in zip(own, short, strict=True)]
+
+
 def test_quality_separates_held_out_documents(spark, tmp_path):
     texts = [(n, prose(n, 120) if n % 3 else " ".join(x + "%%%" for x in prose(n, 120).split())) for n in range(400)]
     texts += [(1000, None), (1001, "too short"), (1002, "again and again " * 40)]
