@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,15 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class Tokenizer:
-    """Byte-level BPE with the vocabulary of a ``tokenizers`` file; texts hold no special tokens."""
+    """Byte-level BPE with the vocabulary of a ``tokenizers`` file.
+
+    Texts that contain the string of an added token are left to ``tokenizers`` itself, which finds it inside texts.
+    """
 
     def __init__(self, path: str):
         import tiktoken
 
+        self.path = path
         with open(path, encoding="utf-8") as f:
             known = json.load(f)
         letters, added = byte_of_letter(), {t["content"] for t in known.get("added_tokens", [])}
@@ -40,8 +45,17 @@ class Tokenizer:
         self.any, self.single = (
             tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
             for name, pattern in (("any", PATTERN), ("single", SINGLE_SPACES)))
+        self.added = sorted(added)
+
+    @cached_property
+    def with_added(self):
+        from tokenizers import Tokenizer as Whole
+
+        return Whole.from_file(self.path)
 
     def ids(self, text: str) -> list[int]:
+        if any(token in text for token in self.added):
+            return self.with_added.encode(text, add_special_tokens=False).ids
         return (self.any if re.search(r"\s\s", text) else self.single)(text)
 
 

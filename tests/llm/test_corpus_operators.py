@@ -170,6 +170,17 @@ def test_packing_gives_back_every_token(docs):
         assert got == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_packing_finds_added_tokens_in_texts(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "one text<|endoftext|> and  another"
+    packed = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("start").collect()
+    ids = [i for r in packed for i in np.frombuffer(r.ids, "<u4").tolist()]
+    assert 50256 in ids
+    assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_mixing_meets_targets(docs):
     documents, taken = mix_sources(docs, block_words=16)
     sizes = {r[ROW]: r for r in documents.collect()}
