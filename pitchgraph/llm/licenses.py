@@ -1,8 +1,9 @@
 """Finds licence notices by a positional index of rare words.
 
-The notices of known licences are indexed by word and position. Of each file, the licence words
-that are rarest in the corpus are looked up; places where several agree on where a notice would
-begin are compared with it word by word, and a label counts only if a mandatory phrase is there.
+The notices of known licences are indexed by word and position. A notice counts only if its
+mandatory phrase is there. For each notice whose phrase a file holds, those of its words that are
+rarest in the corpus are looked up, and every place where one of them says that the notice may
+begin is compared with it word by word.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ NOTICES = [
     ("proprietary", "all rights reserved", "all rights reserved"),
 ]
 
-#: Rare licence words of a file that are looked up.
-LOOKED_UP = 8
 #: Share of a notice, weighted by rarity, that must stand at its place.
 AGREEING = 0.7
 
@@ -102,7 +101,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary()
         notices = [np.searchsorted(known, hashes(text)) for _, text, _ in NOTICES]
-        index = [[(n, p) for n, notice in enumerate(notices) for p in np.flatnonzero(notice == word).tolist()] for word in range(len(known))]
+        index = [rarest_places(rarity[notice]) for notice in notices]
         phrases = {label: hashes(name) for label, name in NAMES.items()}
         mandatory = [hashes(phrase) for _, _, phrase in NOTICES]
         for part in (p for b in batches for p in pieces(b)):
@@ -120,13 +119,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                         base.add(label)
                         at += own.tolist()
                 labels, score = set(base), 0.5 if base else 0.0
-                if any(np.searchsorted(p, a) < np.searchsorted(p, b) for p in proven):
-                    for notice, share in quoted(codes[a:b], notices, index, rarity):
-                        where = proven[notice] - a
-                        start, length = share[1], len(notices[notice])
-                        if ((where >= start) & (where < start + length)).any():
-                            labels.add(NOTICES[notice][0])
-                            score = max(score, share[0])
+                for notice, where in enumerate(proven):
+                    own = where[np.searchsorted(where, a) : np.searchsorted(where, b)] - a
+                    share = quoted_share(codes[a:b], own, notices[notice], index[notice], rarity) if len(own) else 0.0
+                    if share >= AGREEING:
+                        labels.add(NOTICES[notice][0])
+                        score = max(score, share)
                 rows.append((b - a, len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), min(1.0, score)))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -136,24 +134,20 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
-def quoted(codes: np.ndarray, notices: list[np.ndarray], index: list[list[tuple[int, int]]], rarity: np.ndarray) -> Iterator[tuple[int, tuple[float, int]]]:
-    """Notices that the text quotes, with the share found and the word at which each begins."""
-    present = np.unique(codes[codes >= 0])
-    rarest = present[np.argsort(-rarity[present], kind="stable")[:LOOKED_UP]]
-    votes: dict[tuple[int, int], float] = {}
-    for word in rarest.tolist():
-        for place in np.flatnonzero(codes == word).tolist():
-            for notice, position in index[word]:
-                key = notice, place - position
-                votes[key] = votes.get(key, 0) + rarity[word]
-    best: dict[int, tuple[float, int]] = {}
-    for notice, start in votes:
-        expected = notices[notice]
-        at = np.arange(start, start + len(expected))
+def rarest_places(weights: np.ndarray) -> np.ndarray:
+    """The fewest places of a notice of which every sufficient quotation has one."""
+    order = np.argsort(-weights, kind="stable")
+    return order[: 1 + int(np.searchsorted(np.cumsum(weights[order]), (1 - AGREEING) * weights.sum(), side="right"))]
+
+
+def quoted_share(codes: np.ndarray, phrase: np.ndarray, notice: np.ndarray, looked_up: np.ndarray, rarity: np.ndarray) -> float:
+    """The largest share of a notice that stands at one place of a text, around one of its mandatory phrases."""
+    starts = np.unique(np.concatenate([np.flatnonzero(codes == notice[p]) - p for p in looked_up]))
+    following = np.append(phrase, len(codes) + len(notice))[np.searchsorted(phrase, starts)]
+    starts = starts[following < starts + len(notice)]
+    found = np.zeros(len(starts))
+    for p, word in enumerate(notice):
+        at = starts + p
         inside = (at >= 0) & (at < len(codes))
-        same = np.zeros(len(expected), bool)
-        same[inside] = codes[at[inside]] == expected[inside]
-        share = float(rarity[expected[same]].sum() / rarity[expected].sum())
-        if share >= AGREEING and share > best.get(notice, (0.0, 0))[0]:
-            best[notice] = share, start
-    yield from best.items()
+        found[inside] += rarity[word] * (codes[at[inside]] == word)
+    return float(found.max(initial=0.0) / rarity[notice].sum())

@@ -260,6 +260,14 @@ def test_licenses(spark):
     assert [(r.n_base, r.first_word, r.last_word) for r in found] == [(1, 3, 3), (0, None, None), (0, None, None), (2, 1, 4), (0, None, None)]
 
 
+def test_every_notice_of_a_file_is_compared(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = [f"{gpl}. {isc}. All rights reserved.", *["All rights reserved, with this license of the software"] * 20]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert found[0].labels == "gpl,isc,proprietary"
+
+
 def test_personal_data(spark, tmp_path):
     text = "é Mail a.b@c.example.org, from 10.0.0.1 or 300.1.1.1; card 4111 1111 1111 1111, +1 (555) 010-9999"
     keyed = [(n, f'the token = "{hashlib.md5(str(n).encode()).hexdigest()}" and word{n}plainlongtail{n}') for n in range(1, 40)]
