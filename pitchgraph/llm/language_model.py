@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchgraph.llm.blocks import as_batch, block_of, count_keys, numbers, packets, range_of, ranges_for
+from pitchgraph.llm.blocks import PACKETS, as_batch, block_of, count_keys, numbers, packet_batch, packets, range_of, ranges_for
 from pitchgraph.llm.tables import ROW, numbered, stored
 from pitchgraph.llm.words import mix, pieces, sums, text_bytes, windows, words_of
 
@@ -71,60 +71,84 @@ def bigrams_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before[:-1], windows(before, 2)
 
 
-def count_corpus(texts: DataFrame, ranges: int) -> DataFrame:
-    """Counts of words, sent back to the blocks that hold them, and the filter's segments.
+def count_pairs(texts: DataFrame, ranges: int) -> DataFrame:
+    """The filter's segments, and how many kinds of words follow each word.
 
-    ``texts`` has block, learned and text. A result row with a block has the counts of that
-    block's words in the order of their hashes, and for each how many kinds of words follow it.
-    One without has the segment of a range of hashes.
+    ``texts`` has learned and text. A result row with a segment has that of a range of hashes of
+    word pairs. The others are packets of words, each with the number of distinct pairs of one
+    range that it begins; they are sent to the words' own ranges.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in pieces(b)):
+            known = np.asarray(part.column("learned"))
+            tokens, _ = tokens_of([t for t, k in zip(text_bytes(part.column("text")), known, strict=True) if k])
+            before, pairs = bigrams_of(tokens)
+            kinds, first, uses = np.unique(pairs, return_index=True, return_counts=True)
+            halves = before[first].view(np.uint32).reshape(-1, 2)
+            yield packet_batch(list(packets(0, kinds, np.column_stack((uses, halves)), ranges)))
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = numbers(table.column("keys"), np.uint64), numbers(table.column("counts"), np.uint32).reshape(-1, 3)
+        kinds, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        uses = np.bincount(place, counts[:, 0]).astype(np.int64)
+        words, follows = np.unique(np.ascontiguousarray(counts[first, 1:]).view(np.uint64).ravel(), return_counts=True)
+        rows = [(table.column("range")[0].as_py(), None, None, segment(uses, kinds))]
+        rows += [(n, k, c, None) for n, _, k, c in packets(0, words, follows, ranges)]
+        return pa.Table.from_batches([as_batch(rows, ["range", "keys", "counts", "segment"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()])])
+
+    return texts.select("learned", "text").mapInArrow(send, PACKETS).groupBy("range").applyInArrow(merge, "range int, keys binary, counts binary, segment binary")
+
+
+def count_words(texts: DataFrame, follows: DataFrame, ranges: int) -> DataFrame:
+    """Counts of words, sent back to the blocks that hold them.
+
+    ``texts`` has block, learned and text, and ``follows`` the packets of ``count_pairs``. A result
+    row has the counts of a block's words of one range in the order of their hashes, and for each
+    how many kinds of words follow it. One row of each range has its sums of tokens and kinds.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
 
         def flush(block: int) -> pa.RecordBatch:
-            keys, *counts = count_keys(*(np.concatenate(x) for x in zip(*held.pop(block), strict=True)))
-            return sent([(0, *p) for p in packets(block, keys, np.column_stack(counts), ranges)])
-
-        def sent(rows: list[tuple]) -> pa.RecordBatch:
-            return as_batch(rows, ["pairs", "range", "block", "keys", "counts"], [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()])
+            keys, counts = count_keys(*(np.concatenate(x) for x in zip(*held.pop(block), strict=True)))
+            return packet_batch(list(packets(block, keys, counts[:, None], ranges)))
 
         for part in (p for b in batches for p in pieces(b)):
             blocks, learned, column = part.column("block").to_numpy(), np.asarray(part.column("learned")), text_bytes(part.column("text"))
-            for block in np.unique(blocks).tolist():
-                for done in [b for b in held if b < block]:
-                    yield flush(done)
+            present = np.unique(blocks).tolist()
+            for done in [b for b in held if b not in present]:
+                yield flush(done)
+            for block in present:
                 own = [(t, known) for t, b, known in zip(column, blocks, learned, strict=True) if b == block]
                 unseen, _ = tokens_of([t for t, known in own if not known])
                 tokens, _ = tokens_of([t for t, known in own if known])
-                before, pairs = bigrams_of(tokens)
-                kinds, first, uses = np.unique(pairs, return_index=True, return_counts=True)
-                keys = np.concatenate((tokens, before[first], unseen))
-                zeros = np.zeros(len(keys), np.int8)
-                ones, follows = zeros.copy(), zeros
-                ones[: len(tokens)] = 1
-                follows[len(tokens) : len(tokens) + len(first)] = 1
-                held.setdefault(block, []).append(count_keys(keys, ones, follows))
-                if len(kinds):
-                    yield sent([(1, *p) for p in packets(block, kinds, uses, ranges)])
+                # Every text is followed by END, so a block without learned texts has it among the unseen.
+                ones = np.concatenate((np.ones(len(tokens), np.int8), np.zeros(len(unseen), np.int8)))
+                held.setdefault(block, []).append(count_keys(np.concatenate((tokens, unseen)), ones))
         for block in list(held):
             yield flush(block)
 
     def add_up(table: pa.Table) -> pa.Table:
-        pairs, number = table.column("pairs")[0].as_py(), table.column("range")[0].as_py()
+        blocks = np.array([-1 if b is None else b for b in table.column("block").to_pylist()], np.int64)
         keys, counts = numbers(table.column("keys"), np.uint64), numbers(table.column("counts"), np.uint32)
-        if pairs:
-            rows = [(number, None, segment(*count_keys(keys, counts)[::-1]), 0, 0)]
-        else:
-            distinct, place = np.unique(keys, return_inverse=True)
-            totals = np.column_stack([np.bincount(place, c, len(distinct)) for c in counts.reshape(-1, 2).T]).astype(np.int64)
-            back, ends = totals[place], np.concatenate(([0], np.cumsum([len(k) // 8 for k in table.column("keys").to_pylist()])))
-            rows = [(number, b, back[s:e].tobytes(), 0, 0) for b, s, e in zip(table.column("block").to_pylist(), ends, ends[1:], strict=False)]
+        ends = np.concatenate(([0], np.cumsum([len(k) // 8 for k in table.column("keys").to_pylist()])))
+        from_pairs = np.repeat(blocks < 0, np.diff(ends))
+        distinct, place = np.unique(keys, return_inverse=True)
+        totals = np.column_stack([np.bincount(place, counts * side, len(distinct)) for side in (~from_pairs, from_pairs)]).astype(np.int64)
+        parts: dict[int, list[np.ndarray]] = {}
+        for block, start, end in zip(blocks.tolist(), ends, ends[1:], strict=False):
+            if block >= 0:
+                parts.setdefault(block, []).append(place[start:end])
+        number = table.column("range")[0].as_py()
+        rows = [(number, b, totals[np.unique(np.concatenate(p)) if len(p) > 1 else p[0]].tobytes(), 0, 0) for b, p in parts.items()]
+        if rows:
             rows[0] = (*rows[0][:3], int(totals[:, 0].sum()), int((totals[:, 0] > 0).sum()))
         return pa.Table.from_batches([as_batch(rows, ["range", "block", "data", "tokens", "kinds"], [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()])])
 
-    packed = texts.mapInArrow(send, "pairs int, range int, block long, keys binary, counts binary")
-    return packed.groupBy("pairs", "range").applyInArrow(add_up, "range int, block long, data binary, tokens long, kinds long")
+    packed = texts.mapInArrow(send, PACKETS).unionByName(follows.select("range", F.lit(None).cast("long").alias("block"), "keys", "counts"))
+    return packed.groupBy("range").applyInArrow(add_up, "range int, block long, data binary, tokens long, kinds long")
 
 
 def score_texts(docs: DataFrame, learned: Column, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -140,10 +164,11 @@ def score_texts(docs: DataFrame, learned: Column, slice_bytes: int = SLICE_BYTES
     docs = numbered(docs.withColumn("is_learned", F.coalesce(learned, F.lit(False))).drop(*added))
     ranges = ranges_for(docs)
     texts = docs.select(ROW, block_of(), F.col("is_learned").alias("learned"), "text")
-    counted = stored(count_corpus(texts, ranges))
+    paired = stored(count_pairs(texts, ranges))
+    counted = stored(count_words(texts, paired.where("segment is null").select("range", "keys", "counts"), ranges))
     size = counted.agg(F.sum("tokens"), F.sum("kinds")).first()
     train_tokens, kinds = size[0] or 0, size[1] or 0
-    segments = counted.where("block is null").select("range", F.octet_length("data").alias("bytes")).orderBy("range").collect()
+    segments = paired.where("segment is not null").select("range", F.octet_length("segment").alias("bytes")).orderBy("range").collect()
     slices: list[list[int]] = [[]]
     held = 0
     for s in segments:
@@ -156,9 +181,9 @@ def score_texts(docs: DataFrame, learned: Column, slice_bytes: int = SLICE_BYTES
     def scored(own: list[int]) -> DataFrame:
         """Each text's base score, and its score from the bigrams of some ranges."""
         sizes, parts = np.zeros(ranges, np.uint64), []
-        for row in counted.where(F.col("block").isNull() & F.col("range").isin(own)).select("range", "data").orderBy("range").collect():
-            sizes[row["range"]] = len(row["data"])
-            parts.append(np.frombuffer(row["data"], np.uint8))
+        for row in paired.where(F.col("segment").isNotNull() & F.col("range").isin(own)).select("range", "segment").orderBy("range").collect():
+            sizes[row["range"]] = len(row["segment"])
+            parts.append(np.frombuffer(row["segment"], np.uint8))
         shared = docs.sparkSession.sparkContext.broadcast((np.concatenate([*parts, np.zeros(1, np.uint8)]), sizes))
 
         def score(block: pa.Table, back: pa.Table) -> pa.Table:
@@ -185,7 +210,7 @@ def score_texts(docs: DataFrame, learned: Column, slice_bytes: int = SLICE_BYTES
             columns = [np.concatenate(c) for c in zip(*out, strict=True)]
             return pa.table([block.column(ROW), *map(pa.array, columns)], names=[ROW, "n_tokens", "n_known", "base_score", "score"])
 
-        words = counted.where("block is not null").select("block", "range", "data")
+        words = counted.select("block", "range", "data")
         return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
             score, f"{ROW} long, n_tokens long, n_known long, base_score double, score double")
 

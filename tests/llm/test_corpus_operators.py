@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitchgraph.llm.exact_duplicates import mark_exact_duplicates
 from pitchgraph.llm.language_model import score_texts
@@ -154,6 +155,14 @@ def test_language_model(docs, slice_bytes):
     assert sum(r.score for r in learned) > sum(r.base_score for r in learned)
 
 
+def test_pair_that_recurs_across_blocks_is_one_kind(spark, tmp_path):
+    n = 4096
+    spark.createDataFrame([(k, "salt pepper") for k in range(n)], "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "t"))
+    score = score_texts(spark.read.parquet(str(tmp_path / "t")), F.lit(True)).collect()[0].score
+    single = (n + 1) / (3 * n + 3 + 1)  # two words and the end of the text, each followed by one kind of word
+    assert score == pytest.approx(3 * math.log10((n + single) / (n + 1)), rel=1e-6)
+
+
 def test_packing_gives_back_every_token(docs):
     from tokenizers import Tokenizer
 
