@@ -1,6 +1,6 @@
 """Looks up corpus-wide counts of hashed keys for blocks of documents.
 
-A block is a run of consecutive rows of a table. It sends its distinct keys, packed into one
+A block is a run of consecutive rows of a file; more than one task may read it. It sends its distinct keys, packed into one
 array per range of hashes, to the tasks that add up the counts of a range. What these find out
 goes back to the blocks the same way. Frequent keys are counted inside the blocks first, so no
 key is hot, and rows are few, because each holds an array.

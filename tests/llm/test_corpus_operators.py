@@ -163,6 +163,25 @@ def test_pair_that_recurs_across_blocks_is_one_kind(spark, tmp_path):
     assert score == pytest.approx(3 * math.log10((n + single) / (n + 1)), rel=1e-6)
 
 
+def test_rows_keep_their_numbers_and_scores_however_files_are_split(spark, tmp_path):
+    table = [(n, prose(n % 50, 60)) for n in range(6000)]
+    writer = spark.createDataFrame(table, "doc_id long, text string").repartition(3).write
+    writer.option("parquet.block.size", 64 << 10).parquet(str(tmp_path / "t"))
+    found, size = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (size, "50k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            docs = spark.read.parquet(str(tmp_path / "t"))
+            rows = {r.doc_id: r[ROW] for r in numbered(docs).select("doc_id", ROW).collect()}
+            scores = {r.doc_id: round(r.score, 6) for r in score_texts(docs, docs.doc_id >= 0).collect()}
+            found.append((docs.rdd.getNumPartitions(), rows, scores))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found[0][0] != found[1][0]
+    assert found[0][1:] == found[1][1:]
+    assert len(set(found[0][1].values())) == len(found[0][2]) == len(table)
+
+
 def test_packing_gives_back_every_token(docs):
     from tokenizers import Tokenizer
 
