@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchgraph.llm.best_fit import cut_documents, fill_sequences
 from pitchgraph.llm.exact_duplicates import mark_exact_duplicates
 from pitchgraph.llm.language_model import score_texts
 from pitchgraph.llm.licenses import find_licenses
@@ -36,6 +37,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_digest(pack_documents(table(spark, data_dir, "documents"), tokenizer_file()))
 
 
+def filled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in as few training sequences as possible, cut only where it is too long for one."""
+    pieces = cut_documents(table(spark, data_dir, "documents"), tokenizer_file())
+    return fill_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality statistics and whether it is worth keeping."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
