@@ -48,7 +48,7 @@ def test_faults_and_repaired_turns(spark):
     rows = [
         (1, 0, "system", "Be brief."), (1, 1, "user", "Hello there."), (1, 2, "assistant", "Yes."),
         (2, 0, "user", "What now?"), (2, 0, "user", "What now?"), (2, 3, "assistant", "That is"), (2, 4, "user", " \n"),
-        (3, None, None, None), (3, None, "user", "word " * 40_000 + ". "),
+        (3, None, None, None), (3, None, "user", "word " * 40_000 + ".\u2028"),
         (4, 5, "assistant", "Well."), (4, 6, "user", "Fine. \t"),
     ]
     turns = spark.createDataFrame([(*r, "x") for r in rows], TURNS).repartition(3)
@@ -56,7 +56,7 @@ def test_faults_and_repaired_turns(spark):
     assert {r[0]: tuple(r[1:]) for r in reports.collect()} == {
         1: (0, 0, 0, 0, 0, 0, "KKK"),
         2: (2, 1, 1, 1, 1, 7, "KDKD"),
-        3: (0, 1, 0, 0, 1, 5, "DKI"),
+        3: (0, 1, 0, 1, 1, 6, "DD"),
         4: (0, 0, 0, 0, 0, 4, "IKKI"),
     }
     repaired = repair_turns(turns, reports)
