@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from pitchgraph.operators.gcn import GCNConfig, backward, forward, init_weights, propagate
-from pitchgraph.operators.graph_features import normalized_edges
+from pitchgraph.operators.gcn import GCNConfig
 from pitchgraph.operators.similarity import cosine_scores, topk_search
 from pitchgraph.operators import similarity, transe
 from pitchgraph.operators.transe import TransEConfig, TransEModel, link_ranks, loss_and_gradient, ranking_metrics, train_transe
-from pitchgraph.plans import graph, learning
+from pitchgraph.plans import graph, learning, node_features
 
 
 def test_topk_cosine_matches_brute_force(spark):
@@ -62,9 +61,23 @@ def test_transe_gradient_matches_finite_differences():
         assert gradient[at] == pytest.approx((loss(d + e).mean() - loss(d - e).mean()) / 2e-6, abs=1e-6)
 
 
-def test_held_out_links_rank_above_chance(spark, monkeypatch):
-    """Two groups of 20 entities that link only among themselves, trained in several shards."""
-    monkeypatch.setattr(transe, "SHARD_TRIPLES", 150)
+@pytest.mark.parametrize("blocks", [1, 2, 4, 10])
+def test_every_two_blocks_meet_once(spark, blocks):
+    rounds = max(1, blocks - 1)
+    pairs = spark.range(blocks).selectExpr("id a").crossJoin(spark.range(blocks).selectExpr("id b"))
+    met = {(r.a, r.b): r.turn for r in pairs.withColumn("turn", transe.round_of(F.col("a"), F.col("b"), blocks)).collect()}
+    for turn in range(rounds):
+        rows = spark.range(blocks).select("id", transe.pair_of(F.col("id"), turn, blocks).alias("pair")).collect()
+        teams = {r.id: r.pair for r in rows}
+        assert all(list(teams.values()).count(p) == min(2, blocks) for p in teams.values())
+        assert all(teams[a] == teams[b] for (a, b), t in met.items() if t == turn)
+    assert set(met.values()) == set(range(rounds))
+
+
+@pytest.mark.parametrize("block", [14, 40])
+def test_held_out_links_rank_above_chance(spark, monkeypatch, block):
+    """Two groups of 20 entities that link only among themselves, trained in four blocks and in one."""
+    monkeypatch.setattr(transe, "BLOCK_ENTITIES", block)
     rng = np.random.default_rng(2)
     links = sorted({(int(h), 0, int(20 * (h // 20) + t)) for h, t in zip(rng.integers(0, 40, 600), rng.integers(0, 20, 600))})
     held = [x for i, x in enumerate(links) if i % 10 == 0]
@@ -117,61 +130,6 @@ def test_filtered_link_ranks_match_brute_force(spark, small_blocks):
             assert ranks[(qids[(h, r, t)], side)] == pytest.approx(1 + above + equal / 2)
 
 
-def _dense_forward(x, adj, w, layers):
-    h = adj @ x
-    zs, ps = [], [h]
-    for i in range(layers):
-        z = ps[-1] @ w[f"W{i}"] + w[f"b{i}"]
-        zs.append(z)
-        a = np.maximum(z, 0)
-        if i + 1 < layers:
-            ps.append(adj @ a)
-    return (np.maximum(zs[-1], 0) @ w["Wout"] + w["bout"])[:, 0]
-
-
-def test_gcn_gradients_match_finite_differences(spark):
-    cfg = GCNConfig(hidden=3, layers=3, epochs=1)
-    x = np.array([[1.0, 0.5], [0.2, -1.0], [0.3, 0.8], [-0.5, 0.1]])
-    y = np.array([1.0, 2.0, None, 0.5])
-    split = ["train", "train", "train", "validation"]
-    edges = [(0, 2), (1, 2), (2, 3), (3, 0)]
-    nodes = spark.createDataFrame(
-        [(i, [float(v) for v in x[i]], None if y[i] is None else float(y[i]), split[i]) for i in range(4)],
-        "node_id long, features array<double>, target double, split string",
-    )
-    edf = spark.createDataFrame([(a, b, "p") for a, b in edges], "src long, dst long, p string")
-    norm = normalized_edges(edf, nodes)
-    w = init_weights(2, cfg)
-    for k in w:
-        w[k] = w[k] + 0.05
-    p1 = propagate(norm, nodes.select("node_id", F.col("features").alias("p")), "p")
-    state = forward(nodes, p1, norm, w, cfg)
-    grads, loss = backward(state, norm, w, cfg, 2)
-
-    a = np.zeros((4, 4))
-    for s, d in edges + [(i, i) for i in range(4)]:
-        a[d, s] += 1
-    deg = a.sum(axis=1)
-    adj = a / np.sqrt(deg[:, None] * deg[None, :])
-    mask = np.array([True, True, False, False])
-    target = np.array([1.0, 2.0, 0.0, 0.0])
-
-    def mse(weights):
-        out = _dense_forward(x, adj, weights, cfg.layers)
-        return ((out - target)[mask] ** 2).mean()
-
-    assert loss == pytest.approx(mse(w))
-    for k in ("W0", "b1", "W2", "Wout", "bout"):
-        num = np.zeros_like(w[k])
-        for idx in np.ndindex(w[k].shape):
-            wp = {kk: vv.copy() for kk, vv in w.items()}
-            wm = {kk: vv.copy() for kk, vv in w.items()}
-            wp[k][idx] += 1e-6
-            wm[k][idx] -= 1e-6
-            num[idx] = (mse(wp) - mse(wm)) / 2e-6
-        assert np.allclose(grads[k], num, atol=1e-5), k
-
-
 @pytest.mark.parametrize("size", ["odd", "sf0.001"])
 def test_attribute_search_matches_brute_force(spark, size):
     folder = f"{data_root()}/{size}"
@@ -203,7 +161,7 @@ def test_attribute_search_matches_brute_force(spark, size):
 
 
 def test_reloaded_models_score_alike(spark):
-    cfg, gcn = TransEConfig(dim=8, epochs=1), GCNConfig(hidden=4, epochs=2)
+    cfg, gcn = TransEConfig(dim=8, epochs=1), GCNConfig(hidden=4, iterations=2)
     rows = learning.save_and_reload_model(spark, f"{data_root()}/sf0.001", cfg, gcn)
     counts = dict(rows.groupBy("model").count().collect())
     assert set(counts) == {"links", "potential"}
@@ -235,3 +193,44 @@ def test_similar_players_are_the_best_other_players(spark):
         found = got[r["request_id"]]
         assert [s for _, s in found] == pytest.approx(best[: r["top_k"] or 5], abs=1e-6)
         assert all(score(own, p) == pytest.approx(s, abs=1e-6) for p, s in found)
+
+
+def test_suggested_tails_are_those_that_the_links_imply(spark):
+    """Three teams; each member links to its own team, but for two whose link is left out."""
+    members = [(n, 0, 30 + n % 3, "train") for n in range(30) if n not in (4, 11)]
+    friends = [(n, 1, (n + 3 * k) % 30, "train") for n in range(30) for k in (1, 2, 3)]
+    enc = spark.createDataFrame(members + friends, "h long, r long, t long, split string")
+    model = train_transe(enc, 34, 2, TransEConfig(dim=16, epochs=150, batch_size=32, lr=0.02))
+    heads = spark.createDataFrame([(4, "p4", "21"), (11, "p11", "21")], "id long, label string, fifa_version string")
+    tails = spark.createDataFrame([(30 + n, f"team{n}", "21" if n < 3 else "22") for n in range(4)], heads.schema)
+    found = {(r["head"], r["rank"]): r["tail"] for r in learning.likeliest_tails(model, 0, heads, tails, 5).collect()}
+    assert len(found) == 6
+    assert found["p4", 1] == "team1"
+    assert found["p11", 1] == "team2"
+
+
+def test_missing_clubs_are_clubs_of_the_players_season(spark):
+    folder = f"{data_root()}/sf0.001"
+    rows = learning.suggest_missing_clubs(spark, folder, TransEConfig(dim=8, epochs=2), 3).collect()
+    without = {r["node"] for r in graph.players_without_club_edge(spark, folder).collect() if r["missing"] == "plays_for"}
+    assert {r["player"] for r in rows} <= without
+    assert all("Club_" in r["club"] and r["club"].rsplit("_")[-1] == r["player"].rsplit("_")[-1] for r in rows)
+
+
+def test_features_hold_all_numbers_and_categories(spark):
+    folder = f"{data_root()}/odd"
+    stated = {}
+    for r in graph.load_triples(spark, folder).where("o_kind = 'literal'").collect():
+        stated.setdefault((r["s"], r["p"].rsplit("/", 1)[-1]), set()).add(r["o"])
+    rows = node_features.node_feature_vectors(spark, folder).collect()
+    positions = sorted({v for (_, name), values in stated.items() if name == "position_category" for v in values})
+    names = rows[0]["feature_names"]
+    assert {"overall", "height_cm", "value_eur", "league_level", "work_attack", "work_defence", "preferred_foot"} <= set(names)
+    assert "potential" not in names and "player_id" not in names
+    for r in rows:
+        vector = dict(zip(names, r["features"], strict=True))
+        for name in ("overall", "height_cm", "value_eur", "league_level"):
+            assert vector[name] == max(map(float, stated.get((r["iri"], name), {"0"}))), (r["iri"], name)
+        coded = [positions.index(v) for v in stated.get((r["iri"], "position_category"), ())]
+        assert vector["position_category"] == max(coded, default=0)
+        assert r["target"] is None or r["cls"].endswith("Player")
