@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from pitchgraph.session import checkpoint_root
+
 
 def _long_form(wide: DataFrame, names: Sequence[str], value: str) -> DataFrame:
     return wide.unpivot([], list(names), "column_name", value)
@@ -104,37 +106,59 @@ def dependency_violations(df: DataFrame, key: str, dependents: Sequence[str]) ->
     return counts.where(cond)
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, min, q1, median, q3, mean, max, n_null) with exact interpolated quartiles.
+def order_statistics(values: DataFrame, positions: dict[str, Sequence[int]]) -> dict[str, dict[int, float]]:
+    """The values at 1-based ``positions`` of each name's sorted values.
 
-    ``percentile`` keeps a value->count map per column, so memory follows the number of
-    distinct values, not rows; ``approx_quartiles`` is the bounded-memory alternative.
+    ``values``: name, x.  Distinct values are counted and dealt by range, so no task holds all of
+    them; only the ranges that hold a wanted position are looked at again.
     """
-    aggs = []
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    counts = values.groupBy("name", "x").agg(F.count("*").alias("n"))
+    dealt = counts.repartitionByRange("name", "x").withColumn("range", F.spark_partition_id()).checkpoint()
+    before, wanted = dict.fromkeys(positions, 0), []
+    for name, part, n in sorted(map(tuple, dealt.groupBy("name", "range").agg(F.sum("n")).collect())):
+        places = {p for p in positions[name] if before[name] < p <= before[name] + n}
+        wanted += [(name, part, p, p - before[name]) for p in places]
+        before[name] += n
+    if not wanted:
+        return {name: {} for name in positions}
+    sought = spark.createDataFrame(wanted, "name string, range int, position long, place long")
+    in_order = Window.partitionBy("name", "range").orderBy("x")
+    runs = dealt.join(F.broadcast(sought.select("name", "range").distinct()), ["name", "range"]).withColumn("last", F.sum("n").over(in_order))
+    hits = runs.join(F.broadcast(sought), ["name", "range"]).where(F.col("place").between(F.col("last") - F.col("n") + 1, F.col("last")))
+    found: dict[str, dict[int, float]] = {name: {} for name in positions}
+    for name, position, x in hits.select("name", "position", "x").collect():
+        found[name][position] = x
+    return found
+
+
+def between_neighbours(ordered: dict[int, float], quarters: int) -> float:
+    """The value at a position given in quarters, interpolated between the two whole ones beside it."""
+    at, rest = divmod(quarters, 4)
+    return ordered[at] if not rest else ordered[at] + (ordered[at + 1] - ordered[at]) * rest / 4
+
+
+def neighbours(quarters: Sequence[int]) -> list[int]:
+    return [p for q in quarters for p in {q // 4, -(-q // 4)}]
+
+
+def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, min, q1, median, q3, mean, max, n_null) with exact interpolated quartiles."""
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in cols))).alias("v")
+    values = df.select(*cols).select(named).select("v.*")
+    stats = values.groupBy("name").agg(
+        F.count("x").alias("n"), F.min("x").alias("min"), F.avg("x").alias("mean"), F.max("x").alias("max"), F.count_if(F.col("x").isNull()).alias("n_null"))
+    known = {r["name"]: r for r in stats.collect()}
+    # The p-quantile of n values stands at position 1 + p (n - 1).
+    quarters = {name: [4 + k * (r["n"] - 1) for k in (1, 2, 3)] if r["n"] else [] for name, r in known.items()}
+    found = order_statistics(values.where("x IS NOT NULL"), {name: neighbours(q) for name, q in quarters.items()})
+    rows = []
     for c in cols:
-        x = F.col(c).cast("double")
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.min(x).alias("min"),
-                F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-                F.avg(x).alias("mean"),
-                F.max(x).alias("max"),
-                F.count_if(x.isNull()).alias("n_null"),
-            ).alias(c)
-        )
-    wide = df.agg(*aggs)
-    rows = wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("r")).select("r.*")
-    return rows.select(
-        "column_name",
-        "min",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        "mean",
-        "max",
-        F.col("n_null").cast("long").alias("n_null"),
-    )
+        r, q = known.get(c), [between_neighbours(found[c], q) for q in quarters.get(c, [])] or [None] * 3
+        rows.append((c, r["min"], *q, r["mean"], r["max"], r["n_null"]) if r else (c, None, *q, None, None, 0))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, min double, q1 double, median double, q3 double, mean double, max double, n_null bigint")
 
 
 def approx_quartiles(df: DataFrame, col: str, quantiles: Sequence[float] = (0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
@@ -204,14 +228,10 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
     n = values.count()
     if n == 0:
         return spark.createDataFrame([(0, None, None, None, None, None, 0)], schema)
-    h = ((n + 3) // 2) / 2.0
-    positions = [h, (n + 1) / 2.0, n + 1 - h]
-    if n == 1:
-        fractions = [0.0, 0.0, 0.0]
-    else:
-        fractions = [(p - 1) / (n - 1) for p in positions]
-    q = values.agg(F.percentile("x", F.array(*[F.lit(f) for f in fractions])).alias("q")).first()["q"]
-    lower, median, upper = q
+    hinge = 2 * ((n + 3) // 2)
+    quarters = [hinge, 2 * (n + 1), 4 * (n + 1) - hinge]
+    found = order_statistics(values.select(F.lit(col).alias("name"), "x"), {col: neighbours(quarters)})
+    lower, median, upper = (between_neighbours(found[col], q) for q in quarters)
     spread = upper - lower
     lo_fence, hi_fence = lower - 1.5 * spread, upper + 1.5 * spread
     inside = (F.col("x") >= lo_fence) & (F.col("x") <= hi_fence)

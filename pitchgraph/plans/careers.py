@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchgraph.functions.columns import binary_flag
+from pitchgraph.plans.clubs import smallest_league
 from pitchgraph.plans.players import parse_join_date
 from pitchgraph.sources.tables import PLAYER_KEY, distinct_clubs, distinct_players, read_table
 
@@ -66,7 +67,7 @@ def player_league_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.max_by("nationality_name", "fifa_version").alias("country"))
     leagues = read_table(spark, data_dir, "league_crosswalk").groupBy(
         league_name, F.col("league_nationality_name").alias("country")
-    ).agg(F.min(F.struct("league_id", F.col("league_level").isNull(), "league_level")).alias("best"))
+    ).agg(smallest_league().alias("best"))
     leagues = leagues.select("league_name", "country", F.struct("country", "best.league_id", "best.league_level").alias("home"))
     only = leagues.groupBy("league_name").agg(F.count(F.lit(1)).alias("n"), F.first("home").alias("abroad")).where("n = 1")
     found = (
@@ -89,7 +90,7 @@ h AS (SELECT p.*, CASE
         WHEN (SELECT count(DISTINCT country) FROM w WHERE w.league_name = p.league_name) = 1
         THEN (SELECT min(country) FROM w WHERE w.league_name = p.league_name) END AS league_country
       FROM p LEFT JOIN c ON p.club_team_id = c.team_id AND p.club_name = c.team_name AND p.league_name = c.league_name),
-r AS (SELECT *, row_number() OVER (PARTITION BY league_name, country ORDER BY league_id, league_level NULLS LAST) AS i FROM w)
+r AS (SELECT *, row_number() OVER (PARTITION BY league_name, country ORDER BY league_id NULLS LAST, league_level NULLS LAST) AS i FROM w)
 SELECT h.player_id, h.fifa_version, h.league_country, r.league_id, r.league_level
 FROM h LEFT JOIN r ON r.i = 1 AND r.league_name = h.league_name AND r.country = h.league_country
 """

@@ -51,7 +51,7 @@ PRESTIGE = ["domestic_prestige", "international_prestige"]
 
 def fill_club_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prestige still missing after the back-fill, from clubs of like rating in the same league."""
-    clubs = distinct_clubs(spark, data_dir).where(F.col("league_name") != FRIENDLY)
+    clubs = distinct_clubs(spark, data_dir).where(~F.col("league_name").eqNullSafe(FRIENDLY))
     banded = clubs.select(*CLUB_KEY, bucketize(F.col("overall"), OVERALL_BANDS).alias("overall_range"))
     leagues = crosswalk_league_ids(spark, data_dir).select(*CLUB_KEY, "league_id")
     rows = banded.join(leagues, CLUB_KEY).join(club_prestige_backfill(spark, data_dir), CLUB_KEY)
@@ -67,7 +67,7 @@ def _filled(column: str) -> str:
 FILL_CLUB_PRESTIGE_SQL = f"""
 WITH b AS ({CLUB_PRESTIGE_BACKFILL_SQL}), i AS ({CROSSWALK_LEAGUE_IDS_SQL}),
 c AS (SELECT DISTINCT team_id, fifa_version, {OVERALL_RANGE_SQL} AS overall_range FROM clubs_raw
-      WHERE league_name <> 'Friendly International')
+      WHERE league_name IS DISTINCT FROM 'Friendly International')
 SELECT team_id, fifa_version, {', '.join(_filled(c) for c in PRESTIGE)}
 FROM c JOIN b USING (team_id, fifa_version) JOIN i USING (team_id, fifa_version)
 """

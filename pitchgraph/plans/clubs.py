@@ -26,12 +26,15 @@ RATINGS = ["overall", "attack", "midfield", "defence"]
 FINANCES = ["transfer_budget_eur", "club_worth_eur"]
 
 
+def smallest_league() -> Column:
+    """Of several crosswalk rows of one league, the one with the smallest id, then level; nulls come last."""
+    return F.min(F.struct(F.col("league_id").isNull(), "league_id", F.col("league_level").isNull(), "league_level"))
+
+
 def crosswalk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One crosswalk row per (league_name, league_nationality_name): the smallest league_id."""
     cw = read_table(spark, data_dir, "league_crosswalk").distinct()
-    best = cw.groupBy("league_name", "league_nationality_name").agg(
-        F.min(F.struct("league_id", "league_level")).alias("_b")
-    )
+    best = cw.groupBy("league_name", "league_nationality_name").agg(smallest_league().alias("_b"))
     return best.select("league_name", "league_nationality_name", "_b.league_id", "_b.league_level")
 
 
@@ -71,7 +74,7 @@ def with_league_ids(rows: DataFrame, country: Column, crosswalk: DataFrame, rule
     """
     known = crosswalk.groupBy(
         F.trim("league_name").alias("league_name"), F.col("league_nationality_name").alias("_country")
-    ).agg(F.min(F.struct("league_id", "league_level")).alias("_league"))
+    ).agg(smallest_league().alias("_league"))
     rules = league_countries(crosswalk) if rules is None else rules
     rows = rows.withColumns({"league_name": F.trim("league_name"), "_country": country}).drop("league_id", "league_level")
     at_home = known.select("league_name", "_country", F.col("_league").alias("_home"))
