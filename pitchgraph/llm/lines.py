@@ -17,8 +17,8 @@ LEADING = 3
 STRETCHES = 8
 #: Unrelated documents that must hold a template before its lines are dropped.
 DOCUMENTS = 20
-#: Lines of a document by which its copies are told.
-SAMPLED = 8
+#: Lines of a document by which its copies are told; of longer ones, those with the smallest hashes.
+SAMPLED = 64
 
 SPACE = r"[\x20\t-\r]"
 #: A whole token with a digit; it starts at a token's first character, so long tokens are read once.
@@ -79,13 +79,16 @@ def document_samples(docs: DataFrame) -> DataFrame:
 def kin(sample: Column, own: Column) -> Column:
     """A number that copies and edited copies of a document share.
 
-    If most of its lines other than ``own`` stand in other documents as well, it is the commonest of
-    them. Else it is the document's rarest line, whatever ``own`` is, so that the document counts once.
+    Two documents of one length that have 80% of all their lines in common share eight ninths of
+    each one's. So if fewer of a document's lines other than ``own`` stand elsewhere as well, it is
+    nobody's copy and counts once, by its rarest line. Else it goes by the two shared lines with the
+    smallest hashes, which few edits change.
     """
     others = F.filter(sample, lambda x: ~F.array_contains(own, x["sampled"]))
-    ordered = F.array_sort(F.when(F.size(others) > 0, others).otherwise(sample))
-    shared = F.size(F.filter(ordered, lambda x: x["uses"] > 1))
-    return F.when(2 * shared > F.size(ordered), F.element_at(ordered, -1)["hash"]).otherwise(F.array_min(sample)["hash"])
+    shared = F.filter(others, lambda x: x["uses"] > 1)
+    first = F.slice(F.array_sort(F.transform(shared, lambda x: x["hash"])), 1, 2)
+    copied = (F.size(others) > 0) & (9 * F.size(shared) >= 8 * F.size(others))
+    return F.when(copied, F.xxhash64(first)).otherwise(F.array_min(sample)["hash"])
 
 
 def templates() -> Column:
@@ -122,18 +125,16 @@ def recurring_lines(lines: DataFrame, samples: DataFrame, documents: int) -> Dat
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """All columns of ``docs``, with lines of recurring templates taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``, replacing columns of these names. Blank lines stay, and
-    so does a document that has no other lines than recurring ones: it is a copy at most. A null text stays null and has no lines; an empty one stays empty. Repeated rows are cleaned
-    alike and count as one document. ``docs`` must come from storage.
+    Adds ``n_lines`` and ``n_removed``, replacing columns of these names. Blank lines stay; a
+    document of recurring lines alone keeps nothing else. A null text stays null and has no lines;
+    an empty one stays empty. Repeated rows are cleaned alike and count as one document. ``docs``
+    must come from storage.
     """
     docs = numbered(docs.drop("n_lines", "n_removed"))
     texts = docs.select(ROW, "text").where("text is not null")
     lines = stored(placed_lines(texts))
-    removed = (
-        recurring_lines(lines, document_samples(texts), documents).groupBy(ROW).agg(F.collect_set("position").alias("removed_positions"))
-        .join(lines.groupBy(ROW).agg(F.count("*").alias("filled_lines")), ROW)
-        .where(F.size("removed_positions") < F.col("filled_lines")).drop("filled_lines")
-    )
+    found = recurring_lines(lines, document_samples(texts), documents)
+    removed = found.groupBy(ROW).agg(F.collect_set("position").alias("removed_positions"))
     kept = F.filter(line_array(F.col("text")), lambda _, position: ~F.array_contains("removed_positions", position))
     return (
         docs.join(removed, ROW, "left")

@@ -72,7 +72,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component of near copies, by its set of two-word shingles."""
     marked = mark_near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"), shingle=2)
-    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return marked.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,6 +258,26 @@ def test_recurring_lines_repeated_in_documents_and_copies(spark, tmp_path):
     assert found == [t.replace("\nReply or share", "") for t in threads + copies]
 
 
+@pytest.mark.parametrize(("shared", "own"), [(12, 3), (8, 4), (6, 6), (1, 1)])
+def test_boilerplate_goes_from_pages_that_are_mostly_boilerplate(spark, tmp_path, shared, own):
+    frame = [prose(900 + n, 9) for n in range(shared)]
+    texts = ["\n".join([*frame, *(prose(10_000 + 20 * page + n, 9) for n in range(own))]) for page in range(300)]
+    assert without_templates(spark, tmp_path, texts) == ["\n".join(t.split("\n")[shared:]) for t in texts]
+
+
+def test_pages_of_recurring_lines_alone_keep_nothing(spark, tmp_path):
+    pool = [prose(900 + n, 9) for n in range(40)]
+    pages = ["\n".join(random.Random(n).sample(pool, 4)) for n in range(1000)]
+    assert set(without_templates(spark, tmp_path, pages)) == {""}
+
+
+def test_edited_copies_keep_their_lines(spark, tmp_path):
+    """One article in 400 copies, each with one line of its own in place of another."""
+    article = [prose(900 + n, 9) for n in range(20)]
+    copies = ["\n".join([*article[: n % 20], prose(5000 + n, 9), *article[n % 20 + 1 :]]) for n in range(400)]
+    assert without_templates(spark, tmp_path, copies) == copies
+
+
 def test_leaf_with_several_templates_and_short_lines(spark, tmp_path):
     """Lines that begin alike: two templates with a name in them, and short ones that differ in their last word."""
     first = [f"Posted by the {WORDS[n]} team in our weekly forum about gardens and trees" for n in range(30)]
