@@ -264,3 +264,9 @@ def table_counts(df: DataFrame, table_name: str, entity: str, version: str = "fi
         "n_entities",
         "n_versions",
     )
+
+
+def rows_with_nulls(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``missing``, the sorted names of the null ones among ``columns``, for rows that have any."""
+    names = [F.when(F.col(c).isNull(), F.lit(c)) for c in sorted(set(columns))]
+    return df.select(*key, F.array_compact(F.array(*names)).alias("missing")).where(F.size("missing") > 0)

@@ -1,13 +1,16 @@
-"""Queries that follow players from season to season: transfers, join dates and leagues."""
+"""Queries that follow players from season to season: transfers, loans, join dates and leagues."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchgraph.functions.columns import binary_flag
+from pitchgraph.functions.columns import binary_flag, composite_key, mint_iri
+from pitchgraph.functions.rdf import NS
+from pitchgraph.operators.graph import explode_triples, triple
 from pitchgraph.plans.clubs import smallest_league
 from pitchgraph.plans.players import parse_join_date
+from pitchgraph.session import scratch_path
 from pitchgraph.sources.tables import PLAYER_KEY, distinct_clubs, distinct_players, read_table
 
 
@@ -94,3 +97,33 @@ r AS (SELECT *, row_number() OVER (PARTITION BY league_name, country ORDER BY le
 SELECT h.player_id, h.fifa_version, h.league_country, r.league_id, r.league_level
 FROM h LEFT JOIN r ON r.i = 1 AND r.league_name = h.league_name AND r.country = h.league_country
 """
+
+
+def loan_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The club that lends each player on loan, found by its name in that version.
+
+    The player's own club is no candidate, and a name that several clubs share tells no lender.
+    The links found are also written as ``on_loan_from`` triples, to ``out_dir``.
+    """
+    lent = distinct_players(spark, data_dir).where(F.col("club_loaned_from") != "").select(
+        *PLAYER_KEY, "club_team_id", F.col("club_loaned_from").alias("lender_name"), F.trim("club_loaned_from").alias("name"))
+    named = distinct_clubs(spark, data_dir).groupBy("fifa_version", F.trim("team_name").alias("name")).agg(F.collect_set("team_id").alias("teams"))
+    others = F.filter(F.coalesce("teams", F.array().cast("array<long>")), lambda t: ~t.eqNullSafe(F.col("club_team_id")))
+    found = lent.join(named, ["fifa_version", "name"], "left").withColumn("others", others)
+    links = found.select(
+        *PLAYER_KEY, "lender_name", F.size("others").cast("long").alias("n_candidates"),
+        F.when(F.size("others") == 1, F.element_at("others", 1)).alias("lender_team_id"))
+    player, lender = (mint_iri(NS, cls, composite_key(key, "fifa_version")) for cls, key in (("Player", "player_id"), ("Club", "lender_team_id")))
+    explode_triples(links, [triple(player, NS + "on_loan_from", lender, "iri")]).write.parquet(out_dir or scratch_path(spark, "loan_links"))
+    return links
+
+
+LOAN_LINKS_SQL = """
+WITH p AS (SELECT DISTINCT player_id, fifa_version, club_team_id, club_loaned_from AS lender_name
+           FROM players_raw WHERE club_loaned_from <> ''),
+c AS (SELECT DISTINCT team_id, fifa_version, trim(team_name) AS name FROM clubs_raw)
+SELECT player_id, p.fifa_version, lender_name, count(team_id) AS n_candidates,
+       CASE WHEN count(team_id) = 1 THEN min(team_id) END AS lender_team_id
+FROM p LEFT JOIN c ON c.fifa_version = p.fifa_version AND c.name = trim(lender_name) AND team_id IS DISTINCT FROM club_team_id
+GROUP BY player_id, p.fifa_version, lender_name
+"""

@@ -1,13 +1,16 @@
-"""Checks of a saved graph: against its ontology, and for triples a link predictor cannot rank."""
+"""Checks and completion of a saved graph by its ontology, and triples that a link predictor cannot rank."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchgraph.functions.rdf import RDF_TYPE, XSD_STRING
+from pitchgraph.functions.rdf import NS, RDF_TYPE, XSD_STRING
+from pitchgraph.operators.inference import inferred_facts
 from pitchgraph.plans.graph import SPLIT_ORDER, load_graph_ntriples, player_groups, split_triples_by_player
 from pitchgraph.plans.graph_sql import GROUP_SPLIT_CTE, TRIPLE_SPLIT_CTE, TRIPLES_CTE, TYPE
+from pitchgraph.session import scratch_path
+from pitchgraph.sources.ntriples import TRIPLE_COLUMNS
 from pitchgraph.sources.tables import read_table
 
 
@@ -105,3 +108,33 @@ SELECT CASE k WHEN 2 THEN 'validation' ELSE 'test' END AS split, p, count(*) AS
        count(*) FILTER (WHERE s IN (FROM e) AND o IN (FROM e) AND p IN (SELECT p FROM x WHERE k = 1)) AS n_rankable
 FROM x WHERE k > 1 GROUP BY k, p
 """
+
+
+def infer_graph_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statements that the ontology implies but the saved graph lacks; the completed graph is written to ``out_dir``."""
+    triples = load_graph_ntriples(spark, data_dir)
+    facts = inferred_facts(triples, read_table(spark, data_dir, "ontology_properties"))
+    kind = F.when(F.startswith("o", F.lit("_:")), "bnode").otherwise("iri")
+    nothing = F.lit(None).cast("string")
+    added = facts.select("s", "p", "o", kind.alias("o_kind"), nothing.alias("datatype"), nothing.alias("lang"))
+    triples.select(*TRIPLE_COLUMNS).unionByName(added).write.parquet(out_dir or scratch_path(spark, "completed_graph"))
+    return facts
+
+
+INFER_GRAPH_FACTS_SQL = f"""
+WITH RECURSIVE {TRIPLES_CTE.strip()},
+r AS (SELECT property, "symmetric" AS both_ways, kind, range AS rng, CASE WHEN len(list_distinct(domains)) = 1 THEN domains[1] END AS dom
+      FROM ontology_properties),
+a AS (
+  SELECT DISTINCT s, p, o, o_kind <> 'literal' AS node FROM triples
+  UNION
+  SELECT CASE k WHEN 2 THEN a.s ELSE a.o END, CASE k WHEN 1 THEN a.p ELSE '{RDF_TYPE}' END,
+         CASE k WHEN 1 THEN a.s WHEN 2 THEN r.dom ELSE r.rng END, true
+  FROM a JOIN r ON a.p = r.property CROSS JOIN (VALUES (1), (2), (3)) rule(k)
+  WHERE CASE k WHEN 1 THEN a.node AND r.both_ways WHEN 2 THEN r.dom IS NOT NULL
+             ELSE a.node AND r.kind = 'object' AND r.rng IS NOT NULL END),
+torn AS (SELECT s FROM a WHERE node AND p = '{RDF_TYPE}' AND o IN ('{NS}Player', '{NS}Club', '{NS}League')
+         GROUP BY s HAVING count(DISTINCT o) > 1)
+SELECT s, p, o, s IN (FROM torn) AS conflict FROM a
+WHERE node AND (s, p, o) NOT IN (SELECT (s, p, o) FROM triples WHERE o_kind <> 'literal')
+"""

@@ -47,6 +47,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
+    if getattr(v, "ndim", 0):
+        v = v.tolist()
     try:
         if v is None or pd.isna(v):
             return None

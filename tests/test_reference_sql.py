@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_root, duck_for
-from pitchgraph.plans import careers, club_groups, clubs, graph, graph_faults, graph_sql, players
+from pitchgraph.plans import careers, club_groups, clubs, gaps, graph, graph_faults, graph_sql, leagues, players
 
 CASES = [
     ("typed_player_rows", players.typed_player_rows, players.TYPED_PLAYER_ROWS_SQL),
@@ -67,6 +67,10 @@ CASES = [
     ("fill_club_prestige", club_groups.fill_club_prestige, club_groups.FILL_CLUB_PRESTIGE_SQL),
     ("check_graph_against_ontology", graph_faults.check_graph_against_ontology, graph_faults.CHECK_GRAPH_AGAINST_ONTOLOGY_SQL),
     ("unseen_entity_report", graph_faults.unseen_entity_report, graph_faults.UNSEEN_ENTITY_REPORT_SQL),
+    ("infer_graph_facts", graph_faults.infer_graph_facts, graph_faults.INFER_GRAPH_FACTS_SQL),
+    ("tell_apart_leagues", leagues.tell_apart_leagues, leagues.TELL_APART_LEAGUES_SQL),
+    ("loan_links", careers.loan_links, careers.LOAN_LINKS_SQL),
+    ("seasons_with_gaps", gaps.seasons_with_gaps, gaps.SEASONS_WITH_GAPS_SQL),
 ]
 
 FOLDERS = ["odd", "sf0.001"]
