@@ -33,6 +33,9 @@ FAMILY_SHINGLES = 1 << 21
 #: Texts of a split family that every part of it is compared with.
 PIVOTS = 64
 TILE = 256
+#: Bits of the filter that picks the texts of family members, 8 MB in all. With very many members
+#: it lets all texts through, which costs time but changes no result.
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -184,6 +187,21 @@ def link_families(sets: DataFrame, size: int, percent: int) -> DataFrame:
     return sets.groupBy("family", "part").applyInArrow(link, "a long, b long")
 
 
+def texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The members with their texts.
+
+    Members grow with the corpus, so both sides are dealt by row instead of broadcast. A filter of fixed
+    size spares most other texts the way.
+    """
+    bit = F.pmod(F.xxhash64(ROW), F.lit(FILTER_BITS))
+    bitmaps = members.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    likely = docs.select(ROW, "text").join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == F.col("bucket"))
+    wanted = likely.where(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1).select(ROW, "text")
+    return members.hint("merge").join(wanted, ROW)
+
+
 def parts_of(family_shingles: Column) -> Column:
     return F.ceil(family_shingles / FAMILY_SHINGLES).cast("long")
 
@@ -225,11 +243,10 @@ def row_components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     members = sets.select("set_key", ROW, "n_shingles").join(families.select(F.col("node").alias("set_key"), F.col("label").alias("family")), "set_key")
     totals = members.groupBy("family").agg(parts_of(F.sum("n_shingles")).alias("parts"))
     placed = stored(members.join(totals, "family").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts")))
-    texts = docs.select(ROW, "text")
-    links = link_families(placed.select(ROW, "set_key", "family", "part").join(texts, ROW), shingle, percent)
+    links = link_families(texts_of(placed.select(ROW, "set_key", "family", "part"), docs), shingle, percent)
     split = placed.where("parts > 1")
     if not split.isEmpty():
-        links = stored(links).unionByName(links_across_parts(split, texts, links, shingle, percent))
+        links = stored(links).unionByName(links_across_parts(split, docs, links, shingle, percent))
     groups = components(links)
 
     own = signed.join(groups.select(F.col("node").alias("set_key"), "label"), "set_key", "left")
@@ -241,7 +258,7 @@ def row_components(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         ROW, "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"))
 
 
-def links_across_parts(split: DataFrame, texts: DataFrame, links: DataFrame, shingle: int, percent: int) -> DataFrame:
+def links_across_parts(split: DataFrame, docs: DataFrame, links: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between the parts of families that are too large for one task.
 
     First every part is compared with a few pivots of its family. Then the texts outside the
@@ -252,7 +269,7 @@ def links_across_parts(split: DataFrame, texts: DataFrame, links: DataFrame, shi
         """Every part of a family again, with its guests added."""
         everywhere = guests.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         rows = split.select(ROW, "set_key", "family", "part").unionByName(everywhere.select(ROW, "set_key", "family", "part")).distinct()
-        return link_families(rows.join(texts, ROW), shingle, percent)
+        return link_families(texts_of(rows, docs), shingle, percent)
 
     share = PIVOTS * 500 / (F.col("parts") * FAMILY_SHINGLES)
     chosen = split.where(F.pmod(F.xxhash64("set_key", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
