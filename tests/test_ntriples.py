@@ -84,3 +84,12 @@ def test_parse_matches_python_on_odd_table(spark):
     expected, bad = _python_parse([r["line"] for r in lines.collect()])
     assert set(map(tuple, triples.collect())) == expected
     assert rejected.count() == bad
+
+
+def test_filters_do_not_parse_again(spark):
+    """A filter on the terms runs on the parsed columns, so each line is matched once."""
+    lines = spark.createDataFrame([(f'<http://x/{i}> <http://x/p> "{i}" .',) for i in range(3)], "line string")
+    found = parse_ntriples(lines)[0].where("o_kind = 'literal' AND p = 'http://x/p' AND o > '0'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(") == plan.count("split(trim") == 1
+    assert sorted(r.o for r in found.collect()) == ["1", "2"]
