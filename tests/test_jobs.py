@@ -46,6 +46,18 @@ def test_stream_matches_batch_mapping(spark, folder):
     assert batch.exceptAll(streamed.select(*TRIPLE_COLUMNS)).count() == 0
 
 
+def test_stream_reads_a_folder_of_files(spark, folder, tmp_path):
+    """A table may be a single file or a folder of part files; copies of a season count once."""
+    rows = spark.read.parquet(f"{folder}/players_raw.parquet").limit(40)
+    rows.unionByName(rows.limit(5)).repartition(3).write.parquet(f"{tmp_path}/players_raw.parquet")
+    clubs = spark.read.parquet(f"{folder}/clubs_raw.parquet")
+    clubs.write.parquet(f"{tmp_path}/clubs_raw.parquet")
+    streamed = stream_players_to_triples(spark, str(tmp_path))
+    expected = player_stream_triples(spark.read.parquet(f"{tmp_path}/players_raw.parquet"), clubs).distinct()
+    assert expected.count() == streamed.count() > 0
+    assert streamed.exceptAll(expected).count() == 0
+
+
 def test_merge_replaces_by_key_and_is_idempotent(spark):
     path = scratch_path(spark, "merge_test")
     stored = spark.createDataFrame([(1, 20, 50), (2, 20, 60), (1, 21, 55)], "id long, v long, x long")
