@@ -99,6 +99,19 @@ def test_transe_loss_falls(spark):
     assert losses[-1] < losses[0]
 
 
+@pytest.mark.parametrize("scale", [1.0, 40.0])
+def test_counts_of_nearer_vectors_are_exact(scale):
+    """Also where queries repeat, and where distances are equal or differ by less than single precision tells."""
+    rng = np.random.default_rng(4)
+    c, q = rng.normal(size=(300, 6)) * scale, rng.normal(size=(40, 6)) * scale
+    c[50:60], c[60:70], q[20:40] = c[0], c[0] + 2e-9 * scale, q[3]
+    scores = np.round(-np.abs(q[:, None] - c).sum(axis=2), 9)
+    truth = scores[np.arange(40), np.arange(40) % 20 * 10]
+    above, equal = similarity.count_nearer(q, truth, c)
+    assert above.tolist() == (scores > truth[:, None]).sum(axis=1).tolist()
+    assert equal.tolist() == (scores == truth[:, None]).sum(axis=1).tolist()
+
+
 def test_filtered_link_ranks_match_brute_force(spark, small_blocks):
     rng = np.random.default_rng(5)
     n, dim = 12, 3
