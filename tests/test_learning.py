@@ -112,6 +112,24 @@ def test_counts_of_nearer_vectors_are_exact(scale):
     assert equal.tolist() == (scores == truth[:, None]).sum(axis=1).tolist()
 
 
+def test_a_graph_of_two_blocks_size_trains_all_epochs_at_once(spark, monkeypatch):
+    monkeypatch.setattr(transe, "BLOCK_ENTITIES", 14)
+    enc = spark.createDataFrame([(n, 0, (n + 1) % 28, "train") for n in range(28)], "h long, r long, t long, split string")
+    jobs = []
+    for epochs in (2, 5):
+        spark.sparkContext.setJobGroup(f"epochs-{epochs}", "training")
+        assert len(train_transe(enc, 28, 1, TransEConfig(dim=4, epochs=epochs)).history) == epochs
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"epochs-{epochs}")))
+    assert jobs[0] == jobs[1]
+
+
+def test_values_of_repeated_rows_are_summed():
+    rows, values = np.array([5, 2, 5, 9, 2, 5]), np.arange(12, dtype=np.float32).reshape(6, 2)
+    used, sums = transe.summed(rows, values)
+    assert used.tolist() == [2, 5, 9]
+    assert sums.tolist() == [[10, 12], [14, 17], [6, 7]]
+
+
 def test_filtered_link_ranks_match_brute_force(spark, small_blocks):
     rng = np.random.default_rng(5)
     n, dim = 12, 3
