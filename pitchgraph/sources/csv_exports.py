@@ -33,14 +33,14 @@ def csv_records(rows: DataFrame, dialect: str = "semicolon") -> Column:
     return F.concat_ws(DIALECTS[dialect][0], *(csv_field(F.col(f"`{name}`"), kind, dialect) for name, kind in rows.dtypes))
 
 
-def write_csv(rows: DataFrame, path: str, dialect: str = "semicolon") -> None:
+def write_csv(rows: DataFrame, path: str, dialect: str = "semicolon", compression: str = "none") -> None:
     """Writes the rows as text files, each with a header of quoted column names."""
     separator = DIALECTS[dialect][0]
     header = separator.join('"' + name.replace('"', '""') + '"' for name in rows.columns)
     # One text per task: its header, then its records.
     numbered = rows.select(csv_records(rows, dialect).alias("record"), F.monotonically_increasing_id().alias("row"))
     first = F.col("row").bitwiseAND((1 << 33) - 1) == 0
-    numbered.select(F.when(first, F.concat(F.lit(header + "\n"), "record")).otherwise(F.col("record")).alias("value")).write.text(path)
+    numbered.select(F.when(first, F.concat(F.lit(header + "\n"), "record")).otherwise(F.col("record")).alias("value")).write.text(path, compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: str = "comma") -> DataFrame:

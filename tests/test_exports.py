@@ -80,3 +80,14 @@ def test_quartiles_and_hinges_over_many_ranges(spark):
 
         hinge = ((n + 3) // 2) / 2
         assert (box["lower_hinge"], box["median"], box["upper_hinge"]) == (at(hinge), at((n + 1) / 2), at(n + 1 - hinge))
+
+
+def test_compressed_exports_are_smaller_and_read_back_alike(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, null, concat('line', chr(10), id % 7)) AS name", "id / 4 AS amount").coalesce(1)
+    sizes = []
+    for compression in ("none", "gzip"):
+        path = tmp_path / compression
+        write_csv(rows, str(path), "semicolon", compression)
+        assert read_csv(spark, str(path), rows.schema, "semicolon").exceptAll(rows).isEmpty()
+        sizes.append(sum(f.stat().st_size for f in path.glob("part-*")))
+    assert sizes[1] < sizes[0] / 2
