@@ -60,7 +60,7 @@ def write_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None
     triples = load_triples(spark, data_dir)
     format_triples(triples).write.text(out)
     text = spark.read.text(out).withColumnRenamed("value", "line")
-    back, rejected = parse_ntriples(text)
+    back, rejected = parse_ntriples(text, spread=False)
     n_rejected = rejected.count()
     missing = triples.exceptAll(back).count()
     extra = back.exceptAll(triples).count()

@@ -83,23 +83,24 @@ def _statements_to_triples(statements: DataFrame) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` spread over all cores when the scan yields fewer splits than cores.
+    """``lines`` dealt evenly over tasks of bounded size.
 
-    Parsing is CPU-bound regex work done before the first shuffle; a small graph file read
-    as one split would otherwise be parsed by one task.  Large inputs already arrive in
-    many splits and are left as they are.
+    Parsing is CPU-bound work done before the first shuffle.  Graph text compresses so well
+    that a row group of a Parquet file, which only one task can read, may hold many millions
+    of lines; the task would parse all of them while others had none.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return computed_once(lines.repartition(cores)) if lines.rdd.getNumPartitions() < cores else lines
+    return computed_once(lines.hint("rebalance"))
 
 
-def parse_ntriples(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+def parse_ntriples(lines: DataFrame, line_col: str = "line", spread: bool = True) -> tuple[DataFrame, DataFrame]:
     """(distinct triples, rejected lines) from a DataFrame of text lines.
 
+    Lines that are already spread evenly, like those of text files, need no ``spread``.
+
     Both outputs are lazy; the classification is shared, so persist ``lines`` first when
     both will be materialised.
     """
-    classified = classify_lines(spread_lines(lines), line_col)
+    classified = classify_lines(spread_lines(lines) if spread else lines, line_col)
     triples = computed_once(_statements_to_triples(classified.where(F.col("_status") == "statement"))).distinct()
     rejected = classified.where(F.col("_status") == "rejected").select(
         F.col("_line").alias("line"), F.lit("not a statement").alias("reason")

@@ -6,10 +6,11 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from pitchgraph.functions.rdf import XSD_STRING
-from pitchgraph.sources.ntriples import format_triples, parse_ntriples
+from pitchgraph.sources.ntriples import format_triples, parse_ntriples, spread_lines
 from pitchgraph.sources.tables import read_table
 
 # Made-up literal texts for the test: quotes, backslashes, control characters, accents,
@@ -93,3 +94,24 @@ def test_filters_do_not_parse_again(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(") == plan.count("split(trim") == 1
     assert sorted(r.o for r in found.collect()) == ["1", "2"]
+
+
+def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    """Only one of a file's splits holds the rows of a row group."""
+    rows = [(f'<http://x/{i}> <http://x/p> "{i}" .',) for i in range(5000)]
+    spark.createDataFrame(rows, "line string").coalesce(1).write.parquet(f"{tmp_path}/lines")
+    changed = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        lines = spark.read.parquet(f"{tmp_path}/lines")
+        sizes = [r["count"] for r in spread_lines(lines).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 5000 and max(sizes) < 2500
