@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,13 @@ def test_a_graph_of_two_blocks_size_trains_all_epochs_at_once(spark, monkeypatch
     assert jobs[0] == jobs[1]
 
 
+def test_scores_held_at_once_are_few():
+    queries, candidates = pd.DataFrame({"x": range(600)}), pd.DataFrame({"y": range(32768)})
+    parts = list(similarity._scored(queries, candidates, lambda q, c: np.zeros((len(q), len(c)))))
+    assert sum(len(part) for part, _ in parts) == 600
+    assert max(scores.nbytes for _, scores in parts) <= 8 << 20
+
+
 def test_values_of_repeated_rows_are_summed():
     rows, values = np.array([5, 2, 5, 9, 2, 5]), np.arange(12, dtype=np.float32).reshape(6, 2)
     used, sums = transe.summed(rows, values)
