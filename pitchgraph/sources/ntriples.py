@@ -19,11 +19,12 @@ from pitchgraph.functions.rdf import XSD_STRING, escape_literal, unescape_litera
 
 TRIPLE_COLUMNS = ["s", "p", "o", "o_kind", "datatype", "lang"]
 
-_IRI = r'<[^<>"\s]*+>'
+# The spaces are spelled out: Java tests such a class much faster than one that names ``\s``.
+_IRI = r'<[^<>" \t\n\x0B\f\r]*+>'
 _BNODE = r"_:\S+"
 _LITERAL = (
     r'"(?:[^"\\]++|\\(?:[\\"nrt]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}))*+"'
-    r'(?:\^\^<[^<>"\s]*+>|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
+    rf'(?:\^\^{_IRI}|@[A-Za-z]+(?:-[A-Za-z0-9]+)*)?'
 )
 STATEMENT_RE = rf"^({_IRI}|{_BNODE}) +({_IRI}) +({_IRI}|{_BNODE}|{_LITERAL}) *\.\z"
 
@@ -67,13 +68,16 @@ def _statements_to_triples(statements: DataFrame) -> DataFrame:
     body = F.substr("_o", F.lit(2), F.length("_o") - F.length("_suffix") - 2)
     dtype = F.substr("_suffix", F.lit(4), F.length("_suffix") - 4)
 
+    def inside(name: str) -> Column:
+        return F.substr(name, F.lit(2), F.length(name) - 2)
+
     def strip(name: str) -> Column:
         # IRIs lose their brackets; blank nodes keep their ``_:label`` text.
-        return F.when(F.startswith(name, F.lit("<")), F.btrim(name, F.lit("<>"))).otherwise(F.col(name))
+        return F.when(F.startswith(name, F.lit("<")), inside(name)).otherwise(F.col(name))
 
     triples = tokens.select(
         strip("_s").alias("s"),
-        F.btrim("_p", F.lit("<>")).alias("p"),
+        inside("_p").alias("p"),
         F.when(is_lit, body).otherwise(strip("_o")).alias("o"),
         F.when(is_lit, F.lit("literal")).when(F.col("_first") == "<", F.lit("iri")).otherwise(F.lit("bnode")).alias("o_kind"),
         F.when(is_lit & ~tagged, F.when(F.length("_suffix") > 4, dtype).otherwise(F.lit(XSD_STRING))).alias("datatype"),

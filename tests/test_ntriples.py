@@ -115,3 +115,11 @@ def test_lines_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(sizes) == 5000 and max(sizes) < 2500
+
+
+def test_blanks_around_and_between_terms(spark):
+    # Made-up lines for the test.
+    lines = ['\t <a:s>  <a:p>   "two  spaces" . \t', "<a:s> <a:p> <> .", "  # note", " \t", "<a:s> <a:\x0bp> <a:o> .", "_:b <a:p> _:c."]
+    triples, rejected = parse_ntriples(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert sorted((r.s, r.p, r.o) for r in triples.collect()) == [("_:b", "a:p", "_:c"), ("a:s", "a:p", ""), ("a:s", "a:p", "two  spaces")]
+    assert [r.line for r in rejected.collect()] == ["<a:s> <a:\x0bp> <a:o> ."]
