@@ -286,9 +286,11 @@ def player_groups(triples: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     ends = triples.select(F.col("s").alias("iri")).unionByName(
         triples.where(F.col("o_kind") == "iri").select(F.col("o").alias("iri"))
     )
+    checkpoint_root(triples.sparkSession)
+    # Stored, as the ranking and the join below would each search all triples for them.
     players = ends.where(F.col("iri").rlike(PLAYER_IRI_RE)).distinct().withColumn(
         "player_group", F.regexp_extract("iri", PLAYER_IRI_RE, 1)
-    )
+    ).checkpoint()
     groups = players.select("player_group").distinct()
     ranked, n = global_rank(groups, [hash_order(seed, F.col("player_group")), F.col("player_group")], "_pos")
     split = ranked.select("player_group", split_by_position(F.col("_pos"), n).alias("split"))
