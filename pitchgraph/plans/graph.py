@@ -6,7 +6,7 @@ distinct ``triples`` DataFrame with joins and aggregations keyed by node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchgraph.functions.columns import hash_order
@@ -37,11 +37,16 @@ PLAYER_IRI_RE = "^" + NS.replace(".", r"\.") + r"Player_([0-9]+)_[0-9]+$"
 SPLIT_SEED = 1120
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a scratch folder once, for several passes over it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def load_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct triples of the saved graph table, parsed once and stored for all passes over them."""
-    path = scratch_path(spark, "triples")
-    read_triples(read_table(spark, data_dir, "graph_lines")).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(read_triples(read_table(spark, data_dir, "graph_lines")), "triples")
 
 
 def load_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -358,17 +363,14 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_triples_by_player(triples: DataFrame, groups: DataFrame) -> DataFrame:
-    """Triples owned by the player at their subject, else at their IRI object, with its split."""
-    owners = groups.select(F.col("iri").alias("_owner"), F.col("split").alias("_split"))
-    by_s = triples.join(owners, triples["s"] == owners["_owner"], "left").select(
-        *TRIPLE_COLUMNS, F.col("_split").alias("_s_split")
-    )
-    obj_owner = owners.select(F.col("_owner").alias("_o_owner"), F.col("_split").alias("_o_split"))
-    cond = (by_s["o_kind"] == "iri") & (by_s["o"] == obj_owner["_o_owner"])
-    both = by_s.join(obj_owner, cond, "left")
-    return both.select(*TRIPLE_COLUMNS, F.coalesce("_s_split", "_o_split").alias("split")).where(
-        F.col("split").isNotNull()
-    )
+    """Triples owned by the player at their subject, else at their IRI object, with its split.
+
+    ``groups`` holds every player address of ``triples``, so the owner is known before the join.
+    """
+    at_object = (F.col("o_kind") == "iri") & F.col("o").rlike(PLAYER_IRI_RE)
+    owner = F.when(F.col("s").rlike(PLAYER_IRI_RE), F.col("s")).when(at_object, F.col("o"))
+    owned = triples.select(*TRIPLE_COLUMNS, owner.alias("_owner"))
+    return owned.join(groups.select(F.col("iri").alias("_owner"), "split"), "_owner").select(*TRIPLE_COLUMNS, "split")
 
 
 def triple_split_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,8 +382,10 @@ def triple_split_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_ORDER = ("train", "validation", "test")
 
 
-def _split_priority(col):
-    return F.create_map(*[x for i, name in enumerate(SPLIT_ORDER) for x in (F.lit(name), F.lit(i))])[col]
+def first_split(col: str) -> Column:
+    """Of a group's splits, the first in SPLIT_ORDER.  Compared by number, as Spark sorts the rows to find the least text."""
+    names = F.array(*map(F.lit, SPLIT_ORDER))
+    return F.element_at(names, F.min(F.array_position(names, F.col(col))).cast("int"))
 
 
 def encode(split_triples: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -392,6 +396,8 @@ def encode(split_triples: DataFrame, out_dir: str | None = None) -> tuple[DataFr
     ``out_dir`` is given, the dictionaries and sizes are written there.
     """
     spark = split_triples.sparkSession
+    # Both dictionaries and the encoding read them.
+    split_triples = stored(split_triples.select("s", "p", "o", "split"), "split_triples")
     labels = split_triples.select(F.col("s").alias("label")).unionByName(
         split_triples.select(F.col("o").alias("label"))
     ).distinct()
@@ -405,8 +411,7 @@ def encode(split_triples: DataFrame, out_dir: str | None = None) -> tuple[DataFr
         .join(rel, "p")
         .join(ent_o, "o")
         .groupBy("h", "r", "t")
-        .agg(F.min(F.struct(_split_priority(F.col("split")).alias("_k"), F.col("split"))).alias("_s"))
-        .select("h", "r", "t", F.col("_s.split").alias("split"))
+        .agg(first_split("split").alias("split"))
     )
     if out_dir is not None:
         entities.select("id", "label").write.parquet(f"{out_dir}/entities")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitchgraph.functions.rdf import NS, RDF_TYPE
-from pitchgraph.plans.graph import player_groups
+from pitchgraph.plans.graph import encode, player_groups, split_triples_by_player
 
 
 @pytest.fixture
@@ -21,3 +21,9 @@ def test_players_are_sought_once(triples):
     groups = player_groups(triples)
     assert groups.count() == 10
     assert not groups.inputFiles()
+
+
+def test_split_triples_are_stored_for_encoding(triples):
+    encoded, entities, _ = encode(split_triples_by_player(triples, player_groups(triples)))
+    assert (encoded.count(), entities.count()) == (11, 12)
+    assert not set(encoded.inputFiles()) & set(triples.inputFiles())
