@@ -357,7 +357,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     players = nodes_of_class(t, "Player")
     feats = entity_attributes(t, players, [(c, c, "long", "max") for c, _ in STANDARDIZED])
     split = player_groups(t).select(F.col("iri").alias("node"), "split")
-    rows = feats.join(split, "node", "left")
+    rows = stored(feats.join(split, "node", "left"), "features")
     z = standardize(rows, [c for c, _ in STANDARDIZED], fit_on=F.col("split") == "train")
     return z.select(F.col("node").alias("iri"), "split", *[F.col(c + "_z").alias(name) for c, name in STANDARDIZED])
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import data_root
 from pitchgraph.functions.rdf import NS, RDF_TYPE
-from pitchgraph.plans.graph import encode, player_groups, split_triples_by_player
+from pitchgraph.plans.graph import encode, player_groups, split_triples_by_player, standardize_features
 
 
 @pytest.fixture
@@ -27,3 +28,8 @@ def test_split_triples_are_stored_for_encoding(triples):
     encoded, entities, _ = encode(split_triples_by_player(triples, player_groups(triples)))
     assert (encoded.count(), entities.count()) == (11, 12)
     assert not set(encoded.inputFiles()) & set(triples.inputFiles())
+
+
+def test_features_are_stored_for_scaling(spark):
+    files = standardize_features(spark, f"{data_root()}/odd").inputFiles()
+    assert files and all("/features/" in f for f in files)
