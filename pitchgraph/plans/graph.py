@@ -59,6 +59,13 @@ def load_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/triples")
 
 
+def differences(left: DataFrame, right: DataFrame) -> tuple[int, int]:
+    """How many rows only ``left`` has, and how many only ``right``; each has no row twice."""
+    both = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    sides = both.groupBy(*left.columns).agg(F.sum("_side").alias("_side"))
+    return tuple(sides.agg(F.count_if(F.col("_side") > 0), F.count_if(F.col("_side") < 0)).first())
+
+
 def write_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the triple set as N-Triples text, re-read it and check nothing was lost or added."""
     out = out_dir or scratch_path(spark, "ntriples")
@@ -67,8 +74,7 @@ def write_graph_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None
     text = spark.read.text(out).withColumnRenamed("value", "line")
     back, rejected = parse_ntriples(text, spread=False)
     n_rejected = rejected.count()
-    missing = triples.exceptAll(back).count()
-    extra = back.exceptAll(triples).count()
+    missing, extra = differences(triples, back)
     if n_rejected or missing or extra:
         raise ValueError(f"round trip changed the graph: {missing} lost, {extra} added, {n_rejected} rejected")
     return text

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_root
 from pitchgraph.functions.rdf import NS, RDF_TYPE
-from pitchgraph.plans.graph import encode, player_groups, split_triples_by_player, standardize_features
+from pitchgraph.plans.graph import differences, encode, player_groups, split_triples_by_player, standardize_features
 
 
 @pytest.fixture
@@ -33,3 +33,9 @@ def test_split_triples_are_stored_for_encoding(triples):
 def test_features_are_stored_for_scaling(spark):
     files = standardize_features(spark, f"{data_root()}/odd").inputFiles()
     assert files and all("/features/" in f for f in files)
+
+
+def test_differences_of_two_sets(spark):
+    left, right = (spark.createDataFrame(rows, "a int, b string") for rows in ([(1, None), (2, "x"), (3, "y")], [(1, None), (2, "z")]))
+    assert differences(left, right) == (2, 1)
+    assert differences(left, left) == (0, 0)
