@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchgraph.functions.rdf import NS, RDF_TYPE, XSD_STRING
 from pitchgraph.operators.inference import inferred_facts
-from pitchgraph.plans.graph import SPLIT_ORDER, load_graph_ntriples, player_groups, split_triples_by_player
+from pitchgraph.plans.graph import first_split, load_graph_ntriples, player_groups, split_triples_by_player, stored
 from pitchgraph.plans.graph_sql import GROUP_SPLIT_CTE, TRIPLE_SPLIT_CTE, TRIPLES_CTE, TYPE
 from pitchgraph.session import scratch_path
 from pitchgraph.sources.ntriples import TRIPLE_COLUMNS
@@ -82,8 +82,8 @@ LEFT JOIN n ON n.s = dom.s AND n.p = dom.p WHERE coalesce(n.n, 0) <> op.cardinal
 def unseen_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out triples per split and relation, and how many have an end that training never shows."""
     triples = load_graph_ntriples(spark, data_dir)
-    order = F.array_position(F.array(*map(F.lit, SPLIT_ORDER)), F.col("split"))
-    split = split_triples_by_player(triples, player_groups(triples)).groupBy("s", "p", "o").agg(F.min_by("split", order).alias("split"))
+    split = split_triples_by_player(triples, player_groups(triples)).groupBy("s", "p", "o").agg(first_split("split").alias("split"))
+    split = stored(split, "split_triples")
     train, held_out = split.where("split = 'train'"), split.where("split != 'train'")
     entities = train.select(F.explode(F.array("s", "o")).alias("entity")).distinct()
     heads = entities.select(F.col("entity").alias("s"), F.lit(True).alias("head"))

@@ -7,6 +7,7 @@ import pytest
 from conftest import data_root
 from pitchgraph.functions.rdf import NS, RDF_TYPE
 from pitchgraph.plans.graph import differences, encode, player_groups, split_triples_by_player, standardize_features
+from pitchgraph.plans.graph_faults import unseen_entity_report
 
 
 @pytest.fixture
@@ -39,3 +40,8 @@ def test_differences_of_two_sets(spark):
     left, right = (spark.createDataFrame(rows, "a int, b string") for rows in ([(1, None), (2, "x"), (3, "y")], [(1, None), (2, "z")]))
     assert differences(left, right) == (2, 1)
     assert differences(left, left) == (0, 0)
+
+
+def test_split_triples_are_stored_for_the_report(spark):
+    files = unseen_entity_report(spark, f"{data_root()}/odd").inputFiles()
+    assert files and all("/split_triples/" in f for f in files)
